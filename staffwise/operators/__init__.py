@@ -5,6 +5,7 @@ from staffwise.operators.intervals import covering_intervals
 from staffwise.operators.months import expand_months, month_range
 from staffwise.operators.pairs import overlapping_pairs
 from staffwise.operators.ranges import merge_ranges
+from staffwise.operators.sampling import sample_exact
 from staffwise.operators.versions import latest_by
 
 __all__ = [
@@ -14,5 +15,6 @@ __all__ = [
     "month_range",
     "overlapping_pairs",
     "merge_ranges",
+    "sample_exact",
     "latest_by",
 ]
