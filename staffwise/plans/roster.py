@@ -101,7 +101,7 @@ def report_export_formats(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 ROSTER_WITH_DEFAULTS_SQL = """
 SELECT id, first_name || ' ' || last_name AS full_name, first_name, last_name,
-  coalesce(employee_number, 'EMP-' || lpad(CAST(id AS VARCHAR), greatest(6, length(CAST(id AS VARCHAR))), '0'))
+  coalesce(employee_number, 'EMP-' || lpad(CAST(id AS VARCHAR), CAST(greatest(6, length(CAST(id AS VARCHAR))) AS INTEGER), '0'))
     AS employee_number,
   coalesce(location, 'Remote') AS office_location, role AS job_title, coalesce(discipline, 'Leadership') AS departments
 FROM staff WHERE role IN ('Design', 'Principal', 'Program Management', 'Strategy', 'Studio', 'Tech')

@@ -109,3 +109,16 @@ def write_version(df: DataFrame, base_dir: str, version: int) -> str:
     path = f"{base_dir.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def append_versioned(current: DataFrame, new_rows: DataFrame, base_dir: str, version: int) -> DataFrame:
+    """Append ``new_rows`` to ``current`` as a new version and return it.
+
+    The union is written to ``<base_dir>/version=<version>`` and read back
+    from there. Whatever ``current`` was read from is left as it is, so the
+    previous version stays readable and the data being read is never
+    overwritten.
+    """
+    spark = current.sparkSession
+    path = write_version(append_rows(current, new_rows), base_dir, version)
+    return spark.read.parquet(path)
