@@ -12,7 +12,7 @@ def sample_exact(df: DataFrame, key: str, k: Column, seed: int) -> DataFrame:
     """``k`` distinct rows of ``df`` chosen by a seeded hash of ``key``.
 
     Every key gets a pseudo-random 64-bit hash of (seed, key); the sample is
-    the ``k`` smallest hashes, so the same seed and data always give the same
+    the ``k`` smallest hashes (all rows when ``k`` exceeds them), so the same seed and data always give the same
     sample and each key is equally likely to be drawn. The threshold is found
     without sorting the population: hashes are counted in 65,536 buckets by
     their top bits, a running total over those counts finds the bucket where
@@ -22,6 +22,8 @@ def sample_exact(df: DataFrame, key: str, k: Column, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(seed), F.col(key))
     pop = df.select("*", h.alias("_h")).withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT))
     counts = pop.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Asking for more rows than exist gives the whole population.
+    k = F.least(k, counts.agg(F.sum("_n")).scalar())
     # One row per occupied bucket: at most 65,536 rows in this running total.
     running = counts.withColumn(
         "_upto", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
