@@ -2,6 +2,7 @@
 
 from staffwise.operators.asof import asof_dates
 from staffwise.operators.intervals import covering_intervals
+from staffwise.operators.joins import small_side
 from staffwise.operators.months import expand_months, month_range
 from staffwise.operators.pairs import overlapping_pairs
 from staffwise.operators.ranges import merge_ranges
@@ -11,6 +12,7 @@ from staffwise.operators.versions import latest_by
 __all__ = [
     "asof_dates",
     "covering_intervals",
+    "small_side",
     "expand_months",
     "month_range",
     "overlapping_pairs",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import OFFICE_REGIONS, month_index, month_start, region_of_office
+from staffwise.operators.joins import small_side
 from staffwise.operators.months import month_range
 from staffwise.plans import deals as deal_plans
 from staffwise.plans import leave as leave_plans
@@ -65,9 +66,10 @@ def calendar_hours(calendar: DataFrame) -> DataFrame:
     """Net working hours per (region, month).
 
     The calendar is a fixed table (regions times months, a few hundred
-    rows whatever the number of people), so it is broadcast.
+    rows whatever the number of people), so it is broadcast once its
+    estimated size confirms that.
     """
-    return F.broadcast(calendar.select("region", "month", "net_working_hours").distinct())
+    return small_side(calendar.select("region", "month", "net_working_hours").distinct())
 
 
 def capacity(entries: DataFrame, staff: DataFrame, calendar: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:

@@ -136,29 +136,35 @@ class WinModel:
 
 
 def fit_win_model(deals: DataFrame, seed: int = 42, save_to: str | None = None) -> tuple[WinModel, DataFrame]:
-    """Train a gradient-boosted win model on closed opportunities.
-
-    A fifth of the closed opportunities (chosen by ``seed``) is held out and
-    the area under the ROC curve on it is reported. Returns the model and the
-    feature table of all opportunities.
+    """Train a logistic win model on closed opportunities.
+
+    Inputs are the amount (signed log), the number of schedule rows, the
+    engagement's length and start month, and the region (one-hot). Partner
+    and account are left out: partners are nearly unique per opportunity and
+    accounts too sparse to generalise, so they only add noise. A fifth of the
+    closed opportunities (chosen by ``seed``) is held out and the area under
+    the ROC curve on it is reported. Returns the model and the feature table
+    of all opportunities.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import FeatureHasher
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     feats = opportunity_features(deals)
     closed = feats.where("closed")
     train, test = closed.randomSplit([0.8, 0.2], seed=seed)
-    hasher = FeatureHasher(
-        inputCols=["log_amount", "schedule_months", "engagement_months", "start_month", "region",
-                   "primary_partner", "account_name"],
-        outputCol="features",
-        numFeatures=1 << 12,
-        categoricalCols=["region", "primary_partner", "account_name"],
-    )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    model = Pipeline(stages=[hasher, gbt]).fit(train)
+    stages = [
+        StringIndexer(inputCol="region", outputCol="_region_idx", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_region_idx", outputCol="_region_vec", handleInvalid="keep"),
+        VectorAssembler(
+            inputCols=["log_amount", "schedule_months", "engagement_months", "start_month", "_region_vec"],
+            outputCol="features",
+            handleInvalid="keep",
+        ),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50),
+    ]
+    model = Pipeline(stages=stages).fit(train)
     auc = None
     scored = model.transform(test)
     if not scored.isEmpty():

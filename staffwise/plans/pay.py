@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, month_start, norm_email
-from staffwise.operators import asof_dates, overlapping_pairs
+from staffwise.operators import asof_dates, overlapping_pairs, small_side
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
 from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
@@ -208,7 +208,7 @@ def history_projection(
     rows = rows.withColumn("_band_dept", F.coalesce("resolved_department", "resolved_division", "department"))
     keys = ["job_title", "_band_dept", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("job_title").isNotNull() & F.col("band_effective_date").isNotNull()).distinct()
-    b = F.broadcast(band_plans.title_bands(bands))
+    b = small_side(band_plans.title_bands(bands))
     cond = [
         F.lower(F.trim(probes.job_title)) == b._title,
         band_plans.in_force(probes.band_effective_date),
@@ -259,7 +259,7 @@ def history_exact_match(
     keys = ["job_title", "level", "step", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("band_effective_date").isNotNull()).distinct()
     c = band_plans.clean(bands)
-    b = F.broadcast(
+    b = small_side(
         c.select(
             F.lower(F.array_join("titles", ", ")).alias("_whole"),
             F.exists("departments", lambda d: F.upper(d).contains("CONSULT")).alias("_consult"),
