@@ -7,6 +7,7 @@ from staffwise.operators.months import expand_months, month_range
 from staffwise.operators.pairs import overlapping_pairs
 from staffwise.operators.ranges import merge_ranges
 from staffwise.operators.sampling import sample_exact
+from staffwise.operators.sequence import neighbour_rows
 from staffwise.operators.versions import latest_by
 
 __all__ = [
@@ -18,5 +19,6 @@ __all__ = [
     "overlapping_pairs",
     "merge_ranges",
     "sample_exact",
+    "neighbour_rows",
     "latest_by",
 ]

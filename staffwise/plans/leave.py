@@ -208,12 +208,11 @@ def spells(leave: DataFrame, gap_days: int = 3) -> DataFrame:
     ident = ["employee_number", "leave_type", "start_date", "departure_date", "used", "scheduled"]
     rows = actual_spans(leave).select(*ident, "end").distinct()
     tagged = merge_ranges(rows, ["employee_number"], "start_date", "end", gap_days)
-    return tagged.groupBy("employee_number", "spell").agg(
-        F.min("start_date").alias("spell_start"),
+    return tagged.groupBy("employee_number", "spell_start").agg(
         F.max("end").alias("spell_end"),
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("used") + F.col("scheduled")).alias("days"),
-    ).drop("spell")
+    )
 
 
 def leave_absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:

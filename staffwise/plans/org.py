@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, month_start, norm_email, org_kind
-from staffwise.operators import asof_dates, covering_intervals, merge_ranges
+from staffwise.operators import asof_dates, covering_intervals, merge_ranges, neighbour_rows
 from staffwise.operators.ranges import end_or_open, open_end
 from staffwise.plans.common import (
     COHORT_FLOOR,
@@ -202,10 +202,8 @@ def coalesce_assignments(org: DataFrame) -> DataFrame:
     keys = ["email", "org_kind", "org_unit"]
     inverted = F.col("end") < F.col("start")
     good = merge_ranges(rows.where(~inverted | F.col("end").isNull()), keys, "start", "end", gap_days=1)
-    merged = good.groupBy(*keys, "spell").agg(
-        F.min("start").alias("period_start"), F.max(end_or_open("end")).alias("_end")
-    )
-    merged = merged.select(*keys, "period_start", open_end("_end").alias("period_end"))
+    merged = good.groupBy(*keys, "spell_start").agg(F.max(end_or_open("end")).alias("_end"))
+    merged = merged.select(*keys, F.col("spell_start").alias("period_start"), open_end("_end").alias("period_end"))
     alone = rows.where(inverted).select(*keys, F.col("start").alias("period_start"), F.col("end").alias("period_end"))
     return merged.unionByName(alone.distinct())
 
@@ -250,8 +248,9 @@ def department_transfers(org: DataFrame) -> DataFrame:
         .select("email", "start", F.trim("org_unit").alias("unit"))
         .distinct()
     )
-    w = Window.partitionBy("email").orderBy("start", "unit")
-    rows = rows.withColumn("_prev", F.lag("unit").over(w))
+    rows = neighbour_rows(rows, ["email"], "start", ["unit"], ["unit"], prefix="_prev_").withColumnRenamed(
+        "_prev_unit", "_prev"
+    )
     moves = rows.where(F.col("_prev").isNotNull() & (F.lower("unit") != F.lower("_prev")))
     return moves.groupBy(
         F.year("start").alias("year"), F.col("_prev").alias("from_department"), F.col("unit").alias("to_department")
@@ -403,3 +402,26 @@ SELECT n.email, n.transition_date, n.before_date, b.salary AS before_salary, n.a
 FROM n LEFT JOIN p b ON b.email = n.email AND b.d = n.before_date
 LEFT JOIN p a ON a.email = n.email AND a.d = n.after_date
 """
+
+ORG_INTERVAL_COALESCE_SQL = """
+WITH r AS (
+  SELECT nullif(lower(trim(email)), '') AS email,
+    CASE WHEN upper(trim(org_type)) IN ('DEPARTMENT', 'DEPARTMENTS', 'DEPARTMENT(S)') THEN 'department'
+         WHEN upper(trim(org_type)) IN ('DIVISION', 'DIVISIONS', 'DIVISION(S)') THEN 'division'
+         WHEN upper(trim(org_type)) IN ('OFFICE LOCATION', 'OFFICE LOCATIONS', 'OFFICE LOCATION(S)',
+           'LOCATION', 'LOCATIONS', 'LOCATION(S)', 'OFFICE') THEN 'office'
+         ELSE lower(upper(trim(org_type))) END AS org_kind,
+    lower(trim(org_unit)) AS org_unit, assignment_start_date AS s, assignment_end_date AS e
+  FROM org_assignments),
+ok AS (SELECT *, coalesce(e, DATE '9999-12-31') AS ee FROM r
+       WHERE email IS NOT NULL AND s IS NOT NULL AND (e IS NULL OR e >= s)),
+w AS (SELECT *, max(ee) OVER (PARTITION BY email, org_kind, org_unit ORDER BY s, ee
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM ok),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR (reach < DATE '9999-12-31' AND s > reach + 1) THEN 1 ELSE 0 END)
+        OVER (PARTITION BY email, org_kind, org_unit ORDER BY s, ee ROWS UNBOUNDED PRECEDING) AS spell FROM w)
+SELECT email, org_kind, org_unit, min(s) AS period_start,
+  CASE WHEN max(ee) = DATE '9999-12-31' THEN NULL ELSE max(ee) END AS period_end
+FROM g GROUP BY email, org_kind, org_unit, spell
+UNION ALL
+SELECT DISTINCT email, org_kind, org_unit, s, e FROM r WHERE email IS NOT NULL AND s IS NOT NULL AND e < s
+"""

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions import fold, month_start, norm_email
-from staffwise.operators import asof_dates, overlapping_pairs, small_side
+from staffwise.functions import month_start
+from staffwise.operators import asof_dates, neighbour_rows, overlapping_pairs, small_side
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
 from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
@@ -47,8 +47,8 @@ def salary_quantiles_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_events(pay: DataFrame) -> DataFrame:
     """Each person's salary points in date order with the previous point.
 
-    The per-person ordering runs in one task per person; a person's history
-    is bounded by one career.
+    The previous point comes from ``neighbour_rows``, which spreads a
+    person's history over (person, month) tasks.
     """
     points = (
         with_effective_date(pay)
@@ -56,10 +56,9 @@ def change_events(pay: DataFrame) -> DataFrame:
         .groupBy("employee_number", "comp_effective_date")
         .agg(F.max("salary").alias("salary"))
     )
-    w = Window.partitionBy("employee_number").orderBy("comp_effective_date")
-    points = points.withColumn("previous_date", F.lag("comp_effective_date").over(w)).withColumn(
-        "previous_salary", F.lag("salary").over(w)
-    )
+    points = neighbour_rows(
+        points, ["employee_number"], "comp_effective_date", [], ["comp_effective_date", "salary"], prefix="previous_"
+    ).withColumnRenamed("previous_comp_effective_date", "previous_date")
     prev = F.col("previous_salary").cast("double")
     pct = F.when(prev != 0, 100.0 * (F.col("salary").cast("double") - prev) / prev)
     return points.select(

@@ -8,11 +8,11 @@ and summarise the history itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, norm_email, norm_key
-from staffwise.operators import asof_dates
+from staffwise.operators import asof_dates, neighbour_rows
 from staffwise.plans.common import (
     consulting_cohort,
     pay_probes,
@@ -300,20 +300,21 @@ def title_spells(title_changes: DataFrame) -> DataFrame:
     A spell begins where the title differs (ignoring case and surrounding
     spaces) from the previous change's. It ends the day before the next spell;
     the last ends at the employee's termination date when that is not before
-    its start, else it stays open. The per-employee ordering runs in one task
-    per employee, which is bounded by the length of one career.
+    its start, else it stays open. Neighbouring changes come from
+    ``neighbour_rows``, which spreads an employee's history over
+    (employee, month) tasks.
     """
     rows = title_dates(title_changes)
-    by_emp = Window.partitionBy("employee_number").orderBy("title_change_date", "title")
-    rows = rows.withColumn("_prev", F.lag("title").over(by_emp)).withColumn(
-        "_new", F.col("_prev").isNull() | (fold("title") != fold("_prev"))
-    )
+    rows = neighbour_rows(rows, ["employee_number"], "title_change_date", ["title"], ["title"], prefix="_prev_")
+    rows = rows.withColumn("_new", F.col("_prev_title").isNull() | (fold("title") != fold("_prev_title")))
     starts = rows.where("_new").select(
         "employee_number", F.col("title_change_date").alias("spell_start"), "title"
     )
-    w = Window.partitionBy("employee_number").orderBy("spell_start", "title")
+    starts = neighbour_rows(
+        starts, ["employee_number"], "spell_start", ["title"], ["spell_start"], direction="next", prefix="_next_"
+    ).withColumnRenamed("_next_spell_start", "_next")
     term = title_changes.groupBy("employee_number").agg(F.max("termination_date").alias("_term"))
-    spells = starts.withColumn("_next", F.lead("spell_start").over(w)).join(term, "employee_number", "left")
+    spells = starts.join(term, "employee_number", "left")
     end = F.when(F.col("_next").isNotNull(), F.date_sub("_next", 1)).when(
         F.col("_term") >= F.col("spell_start"), F.col("_term")
     )
@@ -472,3 +473,21 @@ WITH s AS (
 b AS (SELECT g, arg_min(raw_title, (-rows, raw_title COLLATE "C")) AS canonical_title FROM s GROUP BY g)
 SELECT s.raw_title, b.canonical_title, s.rows FROM s JOIN b USING (g)
 """
+
+TITLE_TENURE_SQL = """
+WITH r AS (SELECT DISTINCT employee_number, title_change_date, title FROM title_changes
+           WHERE title IS NOT NULL AND title_change_date IS NOT NULL),
+l AS (SELECT *, lag(title) OVER (PARTITION BY employee_number ORDER BY title_change_date, title COLLATE "C") AS prev
+      FROM r),
+s AS (SELECT employee_number, title_change_date AS spell_start, title FROM l
+      WHERE prev IS NULL OR upper(trim(prev)) <> upper(trim(title))),
+n AS (SELECT *, lead(spell_start) OVER (PARTITION BY employee_number ORDER BY spell_start, title COLLATE "C") AS nxt
+      FROM s),
+t AS (SELECT employee_number, max(termination_date) AS term FROM title_changes GROUP BY 1),
+e AS (SELECT n.*, CASE WHEN nxt IS NOT NULL THEN CAST(nxt - 1 AS DATE)
+                       WHEN t.term >= spell_start THEN t.term END AS spell_end
+      FROM n LEFT JOIN t USING (employee_number))
+SELECT employee_number, spell_start, title, spell_end,
+  CAST(date_diff('day', spell_start, spell_end) + 1 AS INTEGER) AS days
+FROM e
+"""

@@ -61,7 +61,8 @@ def test_merge_ranges_match_brute_force(spark, rows, gap):
     data = [(k, d(s), None if n is None else d(s + n)) for k, s, n in rows]
     df = spark.createDataFrame(data, "k string, s date, e date")
     tagged = merge_ranges(df, ["k"], "s", "e", gap)
-    spells = tagged.groupBy("k", "spell").agg(F.min("s").alias("lo"), F.max(end_or_open("e")).alias("_m"))
+    spells = tagged.groupBy("k", "spell_start").agg(F.min("s").alias("lo"), F.max(end_or_open("e")).alias("_m"))
+    assert spells.where(F.col("lo") != F.col("spell_start")).count() == 0
     got = {(r.k, r.lo, r.hi) for r in spells.select("k", "lo", open_end("_m").alias("hi")).collect()}
     want = set()
     far = dt.date(9999, 12, 31)
@@ -102,3 +103,26 @@ def test_sample_exact_size_and_repeatability(spark, n, k, seed):
     assert first == again
     assert len(first) == min(n, k) and len(set(first)) == len(first)
     assert all(0 <= x < n for x in first)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(keys, st.integers(0, 900), st.integers(0, 3), st.integers(0, 50)), max_size=30,
+                  unique_by=lambda r: r[:3]),
+    forward=st.booleans(),
+)
+def test_neighbour_rows_match_lag_and_lead(spark, rows, forward):
+    from staffwise.operators import neighbour_rows
+
+    data = [(k, d(x), t, v) for k, x, t, v in rows]
+    df = spark.createDataFrame(data, "k string, dt date, t int, v int").repartition(3)
+    out = neighbour_rows(df, ["k"], "dt", ["t"], ["v", "dt"], direction="next" if forward else "previous", prefix="n_")
+    got = {(r.k, r.dt, r.t): (r.n_v, r.n_dt) for r in out.collect()}
+    want = {}
+    for k in {r[0] for r in data}:
+        seq = sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            j = i + 1 if forward else i - 1
+            nb = seq[j] if 0 <= j < len(seq) else None
+            want[(k, r[1], r[2])] = (nb[3], nb[1]) if nb else (None, None)
+    assert got == want

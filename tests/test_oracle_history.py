@@ -13,6 +13,8 @@ CASES = [
     (titles.title_misalignment_report, titles.TITLE_MISALIGNMENT_REPORT_SQL),
     (titles.employee_title_attributes, titles.EMPLOYEE_TITLE_ATTRIBUTES_SQL),
     (titles.title_normalization, titles.TITLE_NORMALIZATION_SQL),
+    (titles.title_tenure, titles.TITLE_TENURE_SQL),
+    (org.org_interval_coalesce, org.ORG_INTERVAL_COALESCE_SQL),
     (org.comp_org_units_at_date, org.COMP_ORG_UNITS_AT_DATE_SQL),
     (org.org_coverage_flags, org.ORG_COVERAGE_FLAGS_SQL),
     (org.mlt_transition_dates, org.MLT_TRANSITION_DATES_SQL),
