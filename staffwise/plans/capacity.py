@@ -376,3 +376,68 @@ k AS (SELECT r.region, CAST(g AS DATE) AS month FROM (VALUES ('US'), ('UK'), ('U
 SELECT k.region, k.month, coalesce(f.free_hours, 0) AS free_hours, coalesce(d.w, 0) AS weighted_amount
 FROM k LEFT JOIN f USING (region, month) LEFT JOIN d USING (region, month)
 """
+
+
+def utilization(entries: DataFrame, staff: DataFrame, calendar: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    """Booked against net working hours per discipline, region and window month.
+
+    People without a calendar row for their region are left out, so the
+    ratio compares like with like.
+    """
+    cap = capacity(entries, staff, calendar, today).where(F.col("net_working_hours").isNotNull())
+    disc = staff.select(F.col("id").alias("user_id"), "discipline")
+    out = cap.join(disc, "user_id").groupBy("discipline", "region", "month").agg(
+        F.count_distinct("user_id").alias("people"),
+        F.sum("booked_hours").alias("booked_hours"),
+        F.sum(F.col("net_working_hours").cast("bigint")).alias("net_working_hours"),
+    )
+    net = F.col("net_working_hours")
+    return out.withColumn("utilization_pct", F.when(net != 0, 100.0 * F.col("booked_hours") / net))
+
+
+def utilization_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: leadership utilization per discipline and region for the window months."""
+    return utilization(
+        read_table(spark, data_dir, "time_entries"),
+        read_table(spark, data_dir, "staff"),
+        read_table(spark, data_dir, "work_calendar"),
+    )
+
+
+def leave_share(staff: DataFrame, leave: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    """Share of each department's leadership people with leave in a window month.
+
+    Leave matches people by full name, as in the leave reports; a person with
+    any used or scheduled leave touching the month counts as away.
+    """
+    people = leader_months(staff, today).withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name"))
+    d = leave_plans.detail(leave, staff)
+    away = (
+        leave_plans.spread(d, month_start(as_date(today)))
+        .where(F.col("full_name").isNotNull())
+        .groupBy("full_name", "month")
+        .agg((F.sum("used") + F.sum("scheduled")).alias("leave_days"))
+    )
+    rows = people.join(away, ["full_name", "month"], "left")
+    out = rows.groupBy("department", "month").agg(
+        F.count_distinct("user_id").alias("people"),
+        F.count_distinct(F.when(F.col("leave_days") > 0, F.col("user_id"))).alias("people_on_leave"),
+        F.coalesce(F.sum("leave_days"), F.lit(0.0)).alias("leave_days"),
+    )
+    return out.withColumn("share_on_leave_pct", 100.0 * F.col("people_on_leave") / F.col("people"))
+
+
+def leave_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: how much of each department's leadership is away per window month."""
+    return leave_share(read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "leave_records"))
+
+
+UTILIZATION_BY_DISCIPLINE_SQL = f"""
+SELECT c.discipline, c.region, c.month, count(DISTINCT c.user_id) AS people, sum(c.booked_hours) AS booked_hours,
+  sum(c.net_working_hours) AS net_working_hours,
+  CASE WHEN sum(c.net_working_hours) <> 0 THEN 100.0 * sum(c.booked_hours) / sum(c.net_working_hours) END
+    AS utilization_pct
+FROM (SELECT cap.*, s.discipline FROM ({_CAPACITY_SQL}) cap JOIN staff s ON s.id = cap.user_id) c
+WHERE c.net_working_hours IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -392,3 +392,16 @@ SELECT employee_number, accrual_year, sum(used) AS used, sum(scheduled) AS sched
   sum(scheduled_from_accrued) AS accrued, count(*) FILTER (WHERE used = 0 AND scheduled = 0) AS accrual_rows
 FROM leave_records WHERE employee_number IS NOT NULL GROUP BY 1, 2
 """
+
+LEAVE_SHARE_BY_DEPARTMENT_SQL = f"""
+WITH e AS ({_expanded_sql("SELECT DATE '2026-07-01' AS lo")}),
+a AS (SELECT full_name, month, sum(used) + sum(scheduled) AS d FROM e WHERE full_name IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT s.id, s.department, s.first_name || ' ' || s.last_name AS full_name, CAST(m AS DATE) AS month
+      FROM staff s, generate_series(DATE '2026-07-01', DATE '2026-10-01', INTERVAL 1 MONTH) g(m)
+      WHERE s.role IN ('Design', 'Principal', 'Program Management', 'Strategy', 'Studio', 'Tech'))
+SELECT p.department, p.month, count(DISTINCT p.id) AS people,
+  count(DISTINCT p.id) FILTER (WHERE a.d > 0) AS people_on_leave, coalesce(sum(a.d), 0) AS leave_days,
+  100.0 * count(DISTINCT p.id) FILTER (WHERE a.d > 0) / count(DISTINCT p.id) AS share_on_leave_pct
+FROM p LEFT JOIN a ON a.full_name = p.full_name AND a.month = p.month
+GROUP BY 1, 2
+"""

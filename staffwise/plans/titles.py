@@ -491,3 +491,40 @@ SELECT employee_number, spell_start, title, spell_end,
   CAST(date_diff('day', spell_start, spell_end) + 1 AS INTEGER) AS days
 FROM e
 """
+
+
+def history_gaps(pay: DataFrame, title_changes: DataFrame) -> DataFrame:
+    """Pay effective dates that come before any title history of the person.
+
+    These records cannot get a title from history at all; ``gap_days`` is the
+    wait until the first recorded change (NULL titles included).
+    """
+    hist = title_dates(title_changes, with_null_titles=True)
+    near = asof_dates(
+        pay_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", "_before", "_after"
+    )
+    return near.where(F.col("_before").isNull() & F.col("_after").isNotNull()).select(
+        "employee_number",
+        "comp_effective_date",
+        F.col("_after").alias("first_title_date"),
+        F.datediff("_after", "comp_effective_date").alias("gap_days"),
+    )
+
+
+def title_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: pay records dated before the person's title history begins."""
+    return history_gaps(read_table(spark, data_dir, "pay_records"), read_table(spark, data_dir, "title_changes"))
+
+
+TITLE_HISTORY_GAPS_SQL = f"""
+WITH p AS ({_PROBES_SQL}),
+h AS (SELECT DISTINCT employee_number, title_change_date FROM title_changes WHERE title_change_date IS NOT NULL),
+m AS (SELECT p.*,
+  (SELECT max(title_change_date) FROM h WHERE h.employee_number = p.employee_number
+     AND h.title_change_date <= p.comp_effective_date) AS b,
+  (SELECT min(title_change_date) FROM h WHERE h.employee_number = p.employee_number
+     AND h.title_change_date >= p.comp_effective_date) AS a FROM p)
+SELECT employee_number, comp_effective_date, a AS first_title_date,
+  CAST(date_diff('day', comp_effective_date, a) AS INTEGER) AS gap_days
+FROM m WHERE b IS NULL AND a IS NOT NULL
+"""
