@@ -43,8 +43,10 @@ def _recompute_months(
 ) -> None:
     touched = spark.read.parquet(batch_dir).select("month").distinct()
     rows = spark.read.parquet(rows_dir).join(touched, "month", "left_semi")
+    # One file per touched month keeps the totals free of small files.
     (
         aggregate(rows)
+        .repartition("month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -98,6 +100,7 @@ def refresh_booked_hours(
         (
             batch.withColumn("month", month_start("entry_date"))
             .withColumn("bucket", F.pmod(F.xxhash64("entry_id"), F.lit(LOG_BUCKETS)))
+            .repartition("bucket")
             .write.mode("overwrite")
             .partitionBy("bucket")
             .parquet(batch_versions)
