@@ -1,6 +1,15 @@
 """Generic DataFrame operators; they know column names only through parameters."""
 
 from staffwise.operators.asof import asof_dates
+from staffwise.operators.frames import (
+    MissingColumnError,
+    check_domain,
+    conform_columns,
+    match_coverage,
+    select_present,
+    top_k,
+    value_counts,
+)
 from staffwise.operators.intervals import covering_intervals
 from staffwise.operators.joins import small_side
 from staffwise.operators.months import expand_months, month_range
@@ -12,6 +21,13 @@ from staffwise.operators.versions import latest_by
 
 __all__ = [
     "asof_dates",
+    "MissingColumnError",
+    "check_domain",
+    "conform_columns",
+    "match_coverage",
+    "select_present",
+    "top_k",
+    "value_counts",
     "covering_intervals",
     "small_side",
     "expand_months",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import LEADERSHIP_ROLES, effective_date, fold, norm_email
-from staffwise.operators import latest_by
+from staffwise.operators import conform_columns, latest_by
 
 # The staffing data was extracted on this day; reports default to it as "today".
 EXTRACT_DATE = dt.date(2026, 7, 1)
@@ -66,18 +66,30 @@ def leadership_staff(staff: DataFrame) -> DataFrame:
     return staff.where(F.col("role").isin(*LEADERSHIP_ROLES))
 
 
+# Header spellings of the org roster export, per conformed column.
+ROSTER_ALIASES = {
+    "seq": (),
+    "email": ("work email", "employee email", "e-mail"),
+    "department": ("dept",),
+    "division": ("div",),
+    "office_location": ("location", "office", "current office location"),
+}
+
+
 def roster_by_email(roster: DataFrame) -> DataFrame:
     """Newest roster line per normalised email (greatest ``seq``).
 
-    Emails are stripped of all surrounding white space and lower-cased; blank
-    emails are dropped so they never match.
+    Headers are taken by their accepted spellings (``ROSTER_ALIASES``), so
+    exports naming them differently conform alike. Emails are stripped of
+    all surrounding white space and lower-cased; blank emails are dropped so
+    they never match.
     """
-    r = roster.select(
-        norm_email("employee_email", all_whitespace=True).alias("email"),
-        "seq",
-        F.col("dept").alias("department"),
-        F.col("div").alias("division"),
-        F.col("current_office_location").alias("office_location"),
+    r = conform_columns(roster, ROSTER_ALIASES, required=("seq", "email"))
+    for c in ("department", "division", "office_location"):
+        if c not in r.columns:
+            r = r.withColumn(c, F.lit(None).cast("string"))
+    r = r.select(
+        norm_email("email", all_whitespace=True).alias("email"), "seq", "department", "division", "office_location"
     ).where(F.col("email").isNotNull())
     return latest_by(r, ["email"], ["seq"])
 

@@ -280,3 +280,25 @@ def test_projection_keeps_one_row_per_pay_row(spark, sf_small):
     for f in (pay.history_projection, pay.history_exact_match):
         assert f(p, t, o, b).count() == base.count()
     assert base.where(F.col("truncated_end") < F.lit(D(2016, 1, 1))).count() == 0
+
+
+def test_conform_columns_by_alias(spark):
+    from staffwise.operators import MissingColumnError, conform_columns, select_present
+
+    df = spark.createDataFrame([(1, "a@example.test", "Ops")], "seq bigint, `Employee Email` string, Dept string")
+    out = conform_columns(df, {"seq": (), "email": ("work email", "employee email"), "department": ("dept",),
+                               "division": ("div",)}, required=("email",))
+    assert out.columns == ["seq", "email", "department"]
+    with pytest.raises(MissingColumnError):
+        conform_columns(df, {"division": ("div",)}, required=("division",))
+    assert select_present(df, ["seq", "nothing"], containing=["mail"]).columns == ["seq", "Employee Email"]
+
+
+def test_value_counts_and_domain(spark):
+    from staffwise.operators import check_domain, top_k, value_counts
+
+    df = spark.createDataFrame([("Tech",), ("Tech",), ("design",), (None,)], "role string")
+    assert [(r.role, r["count"]) for r in value_counts(df, "role").collect()] == [("Tech", 2), ("design", 1)]
+    dom = {r.role: (r.rows, r.allowed) for r in check_domain(df, "role", ["Tech"]).collect()}
+    assert dom == {"Tech": (2, True), "design": (1, False), None: (1, False)}
+    assert [r.rank for r in top_k(df, [F.col("role").asc_nulls_last()], 2).collect()] == [1, 2]
