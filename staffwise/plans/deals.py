@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_start
-from staffwise.session import checkpoint_root
 from staffwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -152,10 +152,10 @@ def fit_win_model(deals: DataFrame, seed: int = 42, save_to: str | None = None)
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    # Training, evaluation and scoring each read the features; cut the lineage
-    # once into the shared checkpoint folder instead of re-aggregating deals.
-    checkpoint_root(deals.sparkSession)
-    feats = opportunity_features(deals).checkpoint()
+    # Training, evaluation and scoring each read the features; keep them
+    # (memory, spilling to disk) instead of re-aggregating the deals each time.
+    # A lost copy is rebuilt from its lineage.
+    feats = opportunity_features(deals).persist(StorageLevel.MEMORY_AND_DISK)
     closed = feats.where("closed")
     train, test = closed.randomSplit([0.8, 0.2], seed=seed)
     stages = [

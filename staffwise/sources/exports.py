@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +42,16 @@ def export(df: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"unknown export format: {fmt}")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
-    """Read an export back with the schema it was written from."""
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "csv", multiline: bool = False
+) -> DataFrame:
+    """Read an export back with the schema it was written from.
+
+    ``multiline`` reads CSV values that span lines (quoted line breaks); it
+    makes each file a single split.
+    """
     if fmt == "csv":
-        return spark.read.option("header", True).schema(schema).csv(path)
+        return spark.read.option("header", True).option("multiLine", multiline).schema(schema).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "parquet":
@@ -68,9 +74,10 @@ def export_bundle(
     """Write every table under one run stamp and a manifest beside them.
 
     A table that cannot be built (missing input or column) is skipped and is
-    absent from the manifest. Row counts are observed while each table is
-    written, so no table is read twice. The manifest (name, description,
-    rows, columns, file) is written as ``manifest_<stamp>`` and returned.
+    absent from the manifest. Rows are counted on the written files, which
+    describes what was exported without computing any table twice. The
+    manifest (name, description, rows, columns, file) is written as
+    ``manifest_<stamp>`` and returned.
     """
     entries = []
     for item in items:
@@ -78,9 +85,9 @@ def export_bundle(
             df = item.build()
         except AnalysisException:
             continue
-        obs = Observation(f"rows_{item.name}")
-        path = write_snapshot(df.observe(obs, F.count(F.lit(1)).alias("rows")), out_dir, item.name, run_ts, fmt)
-        entries.append((item.name, item.description, int(obs.get["rows"]), len(df.columns), path))
+        path = write_snapshot(df, out_dir, item.name, run_ts, fmt)
+        rows = read_export(spark, path, df.schema, fmt, multiline=True).count()
+        entries.append((item.name, item.description, rows, len(df.columns), path))
     manifest = spark.createDataFrame(
         entries, "name string, description string, rows bigint, columns int, file string"
     )

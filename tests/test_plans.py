@@ -93,3 +93,13 @@ def test_current_versions_are_idempotent(spark, sf_tiny):
     assert rows(merge_current(cur, te)) == rows(cur)
     half = te.sample(fraction=0.5, seed=3)
     assert rows(merge_current(current_entries(half), te)) == rows(cur)
+
+
+def test_model_runs_after_an_export_in_the_same_session(spark, sf_tiny, scratch):
+    import datetime as dt
+
+    from staffwise.plans.roster import export_bundle_manifest
+
+    export_bundle_manifest(spark, sf_tiny, run_ts=dt.datetime(2026, 7, 1), out_dir=scratch).collect()
+    fitted, feats = deals.fit_win_model(read_table(spark, sf_tiny, "deal_schedule"))
+    assert deals.score_open(fitted.model, feats).count() == feats.where(~F.col("closed")).count()
