@@ -5,6 +5,7 @@ from staffwise.operators.frames import (
     MissingColumnError,
     check_domain,
     conform_columns,
+    filter_keys,
     match_coverage,
     select_present,
     top_k,
@@ -24,6 +25,7 @@ __all__ = [
     "MissingColumnError",
     "check_domain",
     "conform_columns",
+    "filter_keys",
     "match_coverage",
     "select_present",
     "top_k",

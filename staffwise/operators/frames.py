@@ -78,3 +78,11 @@ def match_coverage(df: DataFrame, marker: str, by: Sequence[str] = ()) -> DataFr
     """Rows and rows whose ``marker`` is NULL (no match found), overall or per group."""
     agg = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col(marker).isNull()).alias("unmatched")]
     return df.groupBy(*by).agg(*agg) if by else df.agg(*agg)
+
+
+def filter_keys(df: DataFrame, col: str, keys) -> DataFrame:
+    """Keep rows whose ``col`` is in ``keys``: a list of values, or a DataFrame
+    with that column (a semi-join, so the key table is never collected)."""
+    if isinstance(keys, DataFrame):
+        return df.join(keys.select(col).distinct(), col, "left_semi")
+    return df.where(F.col(col).isin(*list(keys)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_start
-from staffwise.operators import asof_dates, neighbour_rows, overlapping_pairs, small_side
+from staffwise.operators import asof_dates, filter_keys, neighbour_rows, overlapping_pairs, small_side
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
 from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
@@ -130,8 +130,16 @@ def _band_date(floor: dt.date | str) -> Column:
     return F.when(d.isNotNull(), F.greatest(d, as_date(floor)))
 
 
-def _history_base(pay: DataFrame, titles: DataFrame, org: DataFrame, floor: dt.date | str) -> DataFrame:
-    """Scope, titles, org units, termination and open-end closing, shared by both projections."""
+def _history_base(
+    pay: DataFrame, titles: DataFrame, org: DataFrame, floor: dt.date | str, employees=None
+) -> DataFrame:
+    """Scope, titles, org units, termination and open-end closing, shared by both projections.
+
+    ``employees`` (a list of employee numbers or a DataFrame of them) narrows
+    the pay records first, so every lookup after it works on those people only.
+    """
+    if employees is not None:
+        pay = filter_keys(pay, "employee_number", employees)
     rows = rows_before_transition(pay, org, floor=floor).withColumn("comp_job_title_original", F.col("job_title"))
     rows = resolve_titles(rows.drop("comp_effective_date"), titles)
     attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
@@ -191,7 +199,12 @@ def _nearest_in_tier(cands: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def history_projection(
-    pay: DataFrame, titles: DataFrame, org: DataFrame, bands: DataFrame, floor: dt.date | str = COHORT_FLOOR
+    pay: DataFrame,
+    titles: DataFrame,
+    org: DataFrame,
+    bands: DataFrame,
+    floor: dt.date | str = COHORT_FLOOR,
+    employees=None,
 ) -> DataFrame:
     """Consulting pay history with resolved title, org units and a title-matched band.
 
@@ -203,7 +216,7 @@ def history_projection(
     that band. Band matching runs on distinct (title, department, band date,
     salary) probes and joins back, so pay rows are never multiplied.
     """
-    rows = _history_base(pay, titles, org, floor)
+    rows = _history_base(pay, titles, org, floor, employees)
     rows = rows.withColumn("_band_dept", F.coalesce("resolved_department", "resolved_division", "department"))
     keys = ["job_title", "_band_dept", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("job_title").isNotNull() & F.col("band_effective_date").isNotNull()).distinct()
@@ -243,7 +256,12 @@ def comp_history_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_exact_match(
-    pay: DataFrame, titles: DataFrame, org: DataFrame, bands: DataFrame, floor: dt.date | str = COHORT_FLOOR
+    pay: DataFrame,
+    titles: DataFrame,
+    org: DataFrame,
+    bands: DataFrame,
+    floor: dt.date | str = COHORT_FLOOR,
+    employees=None,
 ) -> DataFrame:
     """Variant projection: level and step from the pay record, exact title bands.
 
@@ -254,7 +272,7 @@ def history_exact_match(
     the band at the record's own step when there is one. The target comes from
     the lowest tier found.
     """
-    rows = _history_base(pay, titles, org, floor)
+    rows = _history_base(pay, titles, org, floor, employees)
     keys = ["job_title", "level", "step", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("band_effective_date").isNotNull()).distinct()
     c = band_plans.clean(bands)

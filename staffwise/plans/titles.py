@@ -528,3 +528,17 @@ SELECT employee_number, comp_effective_date, a AS first_title_date,
   CAST(date_diff('day', comp_effective_date, a) AS INTEGER) AS gap_days
 FROM m WHERE b IS NULL AND a IS NOT NULL
 """
+
+
+def normalize_titles(df: DataFrame, mapping: DataFrame, col: str = "job_title") -> DataFrame:
+    """Replace ``col`` by its canonical spelling where ``mapping`` has one.
+
+    ``mapping`` has ``raw_title`` and ``canonical_title`` (as produced by
+    :func:`canonical_titles`); unmapped titles stay as they are. The mapping
+    is broadcast when its estimated size allows, else joined by shuffle.
+    """
+    from staffwise.operators import small_side
+
+    m = small_side(mapping.select(F.col("raw_title").alias("_raw"), F.col("canonical_title").alias("_canon")))
+    out = df.join(m, F.col(col) == F.col("_raw"), "left")
+    return out.withColumn(col, F.coalesce("_canon", F.col(col))).drop("_raw", "_canon")

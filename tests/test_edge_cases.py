@@ -302,3 +302,34 @@ def test_value_counts_and_domain(spark):
     dom = {r.role: (r.rows, r.allowed) for r in check_domain(df, "role", ["Tech"]).collect()}
     assert dom == {"Tech": (2, True), "design": (1, False), None: (1, False)}
     assert [r.rank for r in top_k(df, [F.col("role").asc_nulls_last()], 2).collect()] == [1, 2]
+
+
+def test_filter_keys_by_list_and_table(spark, title_case_frames):
+    from staffwise.operators import filter_keys
+
+    p, _ = title_case_frames
+    assert filter_keys(p, "employee_number", ["E1", "E2"]).count() == 2
+    ids = spark.createDataFrame([("E3",), ("E3",), ("ZZ",)], "employee_number string")
+    assert [r.employee_number for r in filter_keys(p, "employee_number", ids).collect()] == ["E3"]
+
+
+def test_normalize_titles_with_derived_mapping(spark):
+    p = spark.createDataFrame(
+        [pay_row("M1", title="Senior  Designer"), pay_row("M2", title="senior designer"),
+         pay_row("M3", title="senior designer"), pay_row("M4", title="Analyst")], PAY_SCHEMA
+    )
+    t = spark.createDataFrame([], TITLE_SCHEMA)
+    mapping = titles.canonical_titles(p, t)
+    out = {r.employee_number: r.job_title for r in titles.normalize_titles(p, mapping).collect()}
+    assert out == {"M1": "senior designer", "M2": "senior designer", "M3": "senior designer", "M4": "Analyst"}
+
+
+def test_projection_allow_list(spark, sf_tiny):
+    from staffwise.sources.tables import read_table
+
+    p, t = read_table(spark, sf_tiny, "pay_records"), read_table(spark, sf_tiny, "title_changes")
+    o, b = read_table(spark, sf_tiny, "org_assignments"), read_table(spark, sf_tiny, "pay_bands")
+    full = pay.history_projection(p, t, o, b)
+    some = [r.employee_number for r in full.select("employee_number").distinct().limit(3).collect()]
+    part = pay.history_projection(p, t, o, b, employees=some)
+    assert part.count() == full.where(F.col("employee_number").isin(*some)).count() > 0
