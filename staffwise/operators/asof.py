@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from staffwise.functions.dates import month_index
 
 _D = "_asof_d"
-_H = "_asof_h"
 _B = "_asof_b"
 _PROBE = "_asof_probe"
+_FLAG = "_asof_flag"
 
 
 def asof_dates(
@@ -38,6 +38,7 @@ def asof_dates(
     after: str | None = "date_after",
     strict_before: bool = False,
     strict_after: bool = False,
+    flag_col: str | None = None,
 ) -> DataFrame:
     """Nearest history dates before and after each distinct probe (keys, date).
 
@@ -47,6 +48,10 @@ def asof_dates(
     (strictly after with ``strict_after``); NULL when that side has none. Pass
     ``None`` for a side that is not needed. History rows with a NULL key or date
     are ignored. Keys compare exactly.
+
+    With ``flag_col`` (a boolean column of ``history``) the same sides are also
+    computed over the flagged history rows only, as ``<before>_<flag_col>``
+    and ``<after>_<flag_col>``, in the same scan.
     """
     keys = list(keys)
     sides = [s for s in (before, after) if s]
@@ -60,76 +65,85 @@ def asof_dates(
         return df.where(cond)
 
     p = nonnull(probes.select(*keys, date_col), date_col).select(*keys, F.col(date_col).alias(_D)).distinct()
-    h = (
-        nonnull(history.select(*keys, history_date_col), history_date_col)
-        .select(*keys, F.col(history_date_col).alias(_D))
-        .distinct()
+    h = nonnull(history, history_date_col).select(
+        *keys,
+        F.col(history_date_col).alias(_D),
+        (F.col(flag_col).cast("boolean") if flag_col else F.lit(True)).alias(_FLAG),
     )
+    h = h.groupBy(*keys, _D).agg(F.bool_or(_FLAG).alias(_FLAG)) if flag_col else h.drop(_FLAG).distinct()
     p = p.withColumn(_B, month_index(_D))
     h = h.withColumn(_B, month_index(_D))
 
-    # Level 1: running scan inside each (key, month).
-    rows = p.withColumn(_H, F.lit(None).cast("date")).withColumn(_PROBE, F.lit(True)).unionByName(
-        h.withColumn(_H, F.col(_D)).withColumn(_PROBE, F.lit(False))
-    )
-    # At equal dates a history row must precede the probe when the side is
-    # inclusive and follow it when strict; booleans sort false first.
-    scans = {}
-    if before:
-        order_b = F.col(_PROBE) if not strict_before else ~F.col(_PROBE)
-        w = (
-            Window.partitionBy(*keys, _B)
-            .orderBy(F.col(_D).asc(), order_b.asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        scans[before] = F.last(_H, ignorenulls=True).over(w)
-    if after:
-        order_a = F.col(_PROBE) if not strict_after else ~F.col(_PROBE)
-        w = (
+    # Channels: all history rows, and with a flag also the flagged ones only.
+    channels = [("", F.lit(True))]
+    if flag_col:
+        channels.append((f"_{flag_col}", F.col(_FLAG)))
+    hist_cols = {suffix: f"_asof_h{i}" for i, (suffix, _) in enumerate(channels)}
+
+    probe_rows = p.withColumn(_PROBE, F.lit(True))
+    hist_rows = h.withColumn(_PROBE, F.lit(False))
+    for suffix, cond in channels:
+        probe_rows = probe_rows.withColumn(hist_cols[suffix], F.lit(None).cast("date"))
+        hist_rows = hist_rows.withColumn(hist_cols[suffix], F.when(cond, F.col(_D)))
+    rows = probe_rows.unionByName(hist_rows.drop(_FLAG) if flag_col else hist_rows)
+
+    # Level 1: running scan inside each (key, month). At equal dates a history
+    # row must precede the probe when the side is inclusive and follow it when
+    # strict; booleans sort false first.
+    def scan_window(descending: bool, strict: bool) -> Window:
+        tie = ~F.col(_PROBE) if strict else F.col(_PROBE)
+        d = F.col(_D).desc() if descending else F.col(_D).asc()
+        return (
             Window.partitionBy(*keys, _B)
-            .orderBy(F.col(_D).desc(), order_a.asc())
+            .orderBy(d, tie.asc())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        scans[after] = F.last(_H, ignorenulls=True).over(w)
-    level1 = rows.select(*keys, _D, _B, _PROBE, *[expr.alias(name) for name, expr in scans.items()]).where(
-        F.col(_PROBE)
-    )
 
-    # Level 2: carry from earlier (or later) months via per-month summaries.
-    summary_aggs = []
+    side_specs = []
     if before:
-        summary_aggs.append(F.max(_D).alias(f"{_H}_b"))
+        side_specs.append((before, scan_window(False, strict_before), F.max, False))
     if after:
-        summary_aggs.append(F.min(_D).alias(f"{_H}_a"))
-    summary = h.groupBy(*keys, _B).agg(*summary_aggs).withColumn(_PROBE, F.lit(False))
+        side_specs.append((after, scan_window(True, strict_after), F.min, True))
+    # (output column, scan window, summary aggregate, descending months, history column)
+    outputs = [
+        (f"{name}{suffix}", w, agg, desc, hist_cols[suffix]) for name, w, agg, desc in side_specs for suffix, _ in channels
+    ]
+    level1 = rows.select(
+        *keys, _D, _B, _PROBE, *[F.last(col, ignorenulls=True).over(w).alias(out) for out, w, _, _, col in outputs]
+    ).where(F.col(_PROBE))
+
+    # Level 2: carry from earlier (or later) months via per-month summaries.
+    summary = _summaries(h, keys, outputs, channels, hist_cols).withColumn(_PROBE, F.lit(False))
     missing = F.lit(False)
-    for s in sides:
-        missing = missing | F.col(s).isNull()
+    for out, *_ in outputs:
+        missing = missing | F.col(out).isNull()
     need = level1.where(missing).select(*keys, _B).distinct().withColumn(_PROBE, F.lit(True))
     for c in summary.columns:
         if c not in need.columns:
             need = need.withColumn(c, F.lit(None).cast("date"))
     months = need.unionByName(summary)
     carries = []
-    if before:
-        w = (
-            Window.partitionBy(*keys)
-            .orderBy(F.col(_B).asc(), (~F.col(_PROBE)).asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for out, _, _, desc, _ in outputs:
+        b = F.col(_B).desc() if desc else F.col(_B).asc()
+        w = Window.partitionBy(*keys).orderBy(b, (~F.col(_PROBE)).asc()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
-        carries.append(F.last(f"{_H}_b", ignorenulls=True).over(w).alias(f"{before}_carry"))
-    if after:
-        w = (
-            Window.partitionBy(*keys)
-            .orderBy(F.col(_B).desc(), (~F.col(_PROBE)).asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        carries.append(F.last(f"{_H}_a", ignorenulls=True).over(w).alias(f"{after}_carry"))
+        carries.append(F.last(f"_s_{out}", ignorenulls=True).over(w).alias(f"{out}_carry"))
     carry = months.select(*keys, _B, _PROBE, *carries).where(F.col(_PROBE)).drop(_PROBE)
 
     out = level1.drop(_PROBE).join(carry, [*keys, _B], "left")
     return out.select(
         *keys,
         F.col(_D).alias(date_col),
-        *[F.coalesce(F.col(s), F.col(f"{s}_carry")).alias(s) for s in sides],
+        *[F.coalesce(F.col(o), F.col(f"{o}_carry")).alias(o) for o, *_ in outputs],
     )
+
+
+def _summaries(h: DataFrame, keys, outputs, channels, hist_cols) -> DataFrame:
+    """Per (key, month): the latest (before sides) or earliest (after sides) history date per channel."""
+    conds = dict(channels)
+    aggs = []
+    for out, _, agg, _, col in outputs:
+        suffix = next(s for s, c in hist_cols.items() if c == col)
+        aggs.append(agg(F.when(conds[suffix], F.col(_D))).alias(f"_s_{out}"))
+    return h.groupBy(*keys, _B).agg(*aggs)

@@ -134,16 +134,8 @@ def title_asof_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles_after(read_table(spark, data_dir, "pay_records"), read_table(spark, data_dir, "title_changes"))
 
 
-def neighbours(probes: DataFrame, title_changes: DataFrame) -> DataFrame:
-    """Nearest title change on each side of every probe, NULL titles included.
-
-    A change on the probe date counts on both sides. Each distinct pair of
-    (prior title, next title) on the chosen dates gives one row.
-    """
-    hist = title_dates(title_changes, with_null_titles=True)
-    near = asof_dates(
-        probes, hist, ["employee_number"], "comp_effective_date", "title_change_date", "prior_date", "next_date"
-    )
+def _with_neighbour_titles(near: DataFrame, hist: DataFrame) -> DataFrame:
+    """Attach the titles on the prior and next change dates, and the day gaps."""
     prior = hist.select(
         "employee_number", F.col("title_change_date").alias("prior_date"), F.col("title").alias("prior_title")
     )
@@ -166,6 +158,19 @@ def neighbours(probes: DataFrame, title_changes: DataFrame) -> DataFrame:
     )
 
 
+def neighbours(probes: DataFrame, title_changes: DataFrame) -> DataFrame:
+    """Nearest title change on each side of every probe, NULL titles included.
+
+    A change on the probe date counts on both sides. Each distinct pair of
+    (prior title, next title) on the chosen dates gives one row.
+    """
+    hist = title_dates(title_changes, with_null_titles=True)
+    near = asof_dates(
+        probes, hist, ["employee_number"], "comp_effective_date", "title_change_date", "prior_date", "next_date"
+    )
+    return _with_neighbour_titles(near, hist)
+
+
 def title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the nearest title change on each side of every pay effective date."""
     pay = read_table(spark, data_dir, "pay_records")
@@ -183,16 +188,27 @@ def misalignment_report(
     status is ACTIVE whatever their hire date.
     """
     cohort = with_effective_date(consulting_cohort(pay, or_status="ACTIVE"))
-    probes = cohort.select("employee_number", "comp_effective_date").distinct()
-    hist = title_dates(title_changes)
-    near = asof_dates(probes, hist, ["employee_number"], "comp_effective_date", "title_change_date")
-    matched = near.where(
-        (F.datediff("comp_effective_date", "date_before") <= window_days)
-        | (F.datediff("date_after", "comp_effective_date") <= window_days)
-    ).select("employee_number", "comp_effective_date")
-    unmatched = cohort.join(matched, ["employee_number", "comp_effective_date"], "left_anti")
-
-    sides = neighbours(unmatched.select("employee_number", "comp_effective_date"), title_changes)
+    probes = cohort.select("employee_number", "comp_effective_date")
+    # One as-of pass gives both the neighbours (all changes, NULL titles
+    # included) and the nearest changes with a title, for the 15-day test.
+    hist = title_dates(title_changes, with_null_titles=True).withColumn("titled", F.col("title").isNotNull())
+    near = asof_dates(
+        probes, hist, ["employee_number"], "comp_effective_date", "title_change_date", "prior_date", "next_date",
+        flag_col="titled",
+    )
+    matched = (F.datediff("comp_effective_date", "prior_date_titled") <= window_days) | (
+        F.datediff("next_date_titled", "comp_effective_date") <= window_days
+    )
+    open_probes = near.where(~F.coalesce(matched, F.lit(False))).select(
+        "employee_number", "comp_effective_date", "prior_date", "next_date"
+    )
+    sides = _with_neighbour_titles(open_probes, hist.drop("titled"))
+    # Undated rows have no probe and are never matched: they stay in the report.
+    unmatched = cohort.join(
+        near.where(F.coalesce(matched, F.lit(False))).select("employee_number", "comp_effective_date"),
+        ["employee_number", "comp_effective_date"],
+        "left_anti",
+    )
     people = title_changes.select("employee_number").distinct().withColumn("_has_history", F.lit(True))
 
     email = norm_email("work_email")

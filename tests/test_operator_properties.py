@@ -126,3 +126,25 @@ def test_neighbour_rows_match_lag_and_lead(spark, rows, forward):
             nb = seq[j] if 0 <= j < len(seq) else None
             want[(k, r[1], r[2])] = (nb[3], nb[1]) if nb else (None, None)
     assert got == want
+
+
+@SETTINGS
+@given(
+    probes=st.lists(st.tuples(keys, days), max_size=20),
+    hist=st.lists(st.tuples(keys, days, st.booleans()), max_size=25),
+)
+def test_asof_flagged_sides_match_brute_force(spark, probes, hist):
+    p = spark.createDataFrame([(k, d(x)) for k, x in probes], "k string, pd date")
+    h = spark.createDataFrame([(k, d(x), f) for k, x, f in hist], "k string, hd date, f boolean").repartition(2)
+    out = asof_dates(p, h, ["k"], "pd", "hd", "b", "a", flag_col="f").collect()
+    got = {(r.k, r.pd): (r.b, r.a, r.b_f, r.a_f) for r in out}
+    want = {}
+    for k, x in set(probes):
+        def near(rows, pick):
+            return d(pick(rows)) if rows else None
+        allb = [y for kk, y, _ in hist if kk == k and y <= x]
+        alla = [y for kk, y, _ in hist if kk == k and y >= x]
+        fb = [y for kk, y, f in hist if kk == k and f and y <= x]
+        fa = [y for kk, y, f in hist if kk == k and f and y >= x]
+        want[(k, d(x))] = (near(allb, max), near(alla, min), near(fb, max), near(fa, min))
+    assert got == want
