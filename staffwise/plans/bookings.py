@@ -521,3 +521,36 @@ UNION ALL
 SELECT 'pay_records', rule, violations, n
 FROM p UNPIVOT (violations FOR rule IN (blank_email, null_salary, start_after_end, repeated_rows, unknown_status))
 """
+
+
+class UnexpectedRoleError(ValueError):
+    """Rows outside the selected roles reached an export of selected roles."""
+
+
+def check_roles(df: DataFrame, allowed=LEADERSHIP_ROLES) -> None:
+    """Fail unless every row's role is one of ``allowed`` (one aggregation)."""
+    bad = df.where(F.col("role").isNull() | ~F.col("role").isin(*allowed)).groupBy("role").count().limit(10).collect()
+    if bad:
+        raise UnexpectedRoleError(f"unexpected roles: {[(r['role'], r['count']) for r in bad]}")
+
+
+def export_staffed_bookings(spark: SparkSession, data_dir: str, out_dir: str, run_ts) -> tuple[DataFrame, DataFrame]:
+    """Check and export leadership bookings and users under one run stamp.
+
+    Checks that only the six roles remain, counts users per role without a
+    roster line, then writes bookings and users with a manifest. Returns the
+    manifest and the per-role match counts.
+    """
+    from staffwise.sources.exports import BundleItem, export_bundle
+
+    entries = read_table(spark, data_dir, "time_entries")
+    staff = read_table(spark, data_dir, "staff")
+    roster = read_table(spark, data_dir, "org_roster")
+    users = leaders_with_org(staff, roster)
+    check_roles(users)
+    coverage = org_match(staff, roster)
+    items = [
+        BundleItem("staffed_bookings", "Leadership bookings with current org units.", lambda: staffed(entries, staff, roster)),
+        BundleItem("leadership_users", "Leadership users with current org units.", lambda: users),
+    ]
+    return export_bundle(spark, items, out_dir, run_ts), coverage

@@ -405,3 +405,29 @@ SELECT p.department, p.month, count(DISTINCT p.id) AS people,
 FROM p LEFT JOIN a ON a.full_name = p.full_name AND a.month = p.month
 GROUP BY 1, 2
 """
+
+
+def export_leave_reports(spark: SparkSession, data_dir: str, out_dir: str, run_ts) -> DataFrame:
+    """Write leave detail, person-month and monthly totals under one run stamp.
+
+    Returns the manifest of the written tables.
+    """
+    from staffwise.sources.exports import BundleItem, export_bundle
+
+    leave = read_table(spark, data_dir, "leave_records")
+    staff = read_table(spark, data_dir, "staff")
+    d = detail(leave, staff)
+    items = [
+        BundleItem("leave_detail", "Actual leave of leadership people with categories.", lambda: d),
+        BundleItem(
+            "leave_person_month",
+            "Leave days per person and month, data-anchored four-month window.",
+            lambda: by_person_month(spread(d, data_anchor(d))),
+        ),
+        BundleItem(
+            "leave_month_totals",
+            "Used and scheduled days and people per month of the window.",
+            lambda: month_totals(spread(d, data_anchor(d))),
+        ),
+    ]
+    return export_bundle(spark, items, out_dir, run_ts)

@@ -558,3 +558,14 @@ def normalize_titles(df: DataFrame, mapping: DataFrame, col: str = "job_title")
     m = small_side(mapping.select(F.col("raw_title").alias("_raw"), F.col("canonical_title").alias("_canon")))
     out = df.join(m, F.col(col) == F.col("_raw"), "left")
     return out.withColumn(col, F.coalesce("_canon", F.col(col))).drop("_raw", "_canon")
+
+
+def export_misalignment_report(spark: SparkSession, data_dir: str, out_dir: str, run_ts) -> str:
+    """Write the misalignment report as a CSV snapshot named by the run time.
+
+    Returns the folder written. Any failure to write propagates, so a run
+    that cannot deliver its report fails.
+    """
+    from staffwise.sources.exports import write_snapshot
+
+    return write_snapshot(title_misalignment_report(spark, data_dir), out_dir, "title_misalignment_report", run_ts)

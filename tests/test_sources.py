@@ -126,3 +126,27 @@ def test_sanitize_writes_tables_and_report(spark, sf_tiny, scratch):
     assert "work_email" not in back.columns and back.count() == cleaned["pay_records"].count()
     rep = spark.read.option("header", True).csv(os.path.join(out, "_report")).first()
     assert rep.removed_columns == "employee_number; first_name; last_name; salary_notes; work_email"
+
+
+def test_report_exports(spark, sf_tiny, scratch):
+    from staffwise.plans import bookings, leave, titles
+
+    path = titles.export_misalignment_report(spark, sf_tiny, scratch, RUN)
+    assert path.endswith("title_misalignment_report_20260701_093005")
+    assert spark.read.option("header", True).option("multiLine", True).csv(path).count() == \
+        titles.title_misalignment_report(spark, sf_tiny).count()
+    with pytest.raises(Exception):
+        titles.export_misalignment_report(spark, sf_tiny, scratch, RUN)
+    manifest = leave.export_leave_reports(spark, sf_tiny, os.path.join(scratch, "leave"), RUN)
+    assert {r.name for r in manifest.collect()} == {"leave_detail", "leave_person_month", "leave_month_totals"}
+    staffed, coverage = bookings.export_staffed_bookings(spark, sf_tiny, os.path.join(scratch, "staffed"), RUN)
+    assert {r.name for r in staffed.collect()} == {"staffed_bookings", "leadership_users"}
+    assert coverage.count() > 0
+
+
+def test_role_check_rejects_other_roles(spark):
+    from staffwise.plans.bookings import UnexpectedRoleError, check_roles
+
+    check_roles(spark.createDataFrame([("Tech",), ("Design",)], "role string"))
+    with pytest.raises(UnexpectedRoleError):
+        check_roles(spark.createDataFrame([("Tech",), ("Tech ",)], "role string"))
