@@ -20,6 +20,7 @@ from staffwise.operators import asof_dates, filter_keys, neighbour_rows, overlap
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
 from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
+from staffwise.session import checkpoint_root
 from staffwise.plans.org import rows_before_transition, terminations_by_email, units_at_date
 from staffwise.plans.titles import resolve_titles, title_attributes
 from staffwise.sources.tables import read_table
@@ -140,13 +141,15 @@ def _history_base(
     """
     if employees is not None:
         pay = filter_keys(pay, "employee_number", employees)
-    rows = rows_before_transition(pay, org, floor=floor).withColumn("comp_job_title_original", F.col("job_title"))
-    rows = resolve_titles(rows.drop("comp_effective_date"), titles)
-    attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
-    rows = rows.join(attrs, "employee_number", "left")
-    probes = rows.select(F.col("_email").alias("email"), "comp_effective_date").where(
+    scoped = rows_before_transition(pay, org, floor=floor).withColumn("comp_job_title_original", F.col("job_title"))
+    # Org units need only the email and date, so their probes come from the
+    # scoped rows, not from the title-resolved ones.
+    probes = scoped.select(F.col("_email").alias("email"), "comp_effective_date").where(
         F.col("email").isNotNull() & F.col("comp_effective_date").isNotNull()
     ).distinct()
+    rows = resolve_titles(scoped.drop("comp_effective_date"), titles)
+    attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
+    rows = rows.join(attrs, "employee_number", "left")
     units = units_at_date(probes, org).withColumnRenamed("email", "_email").withColumnRenamed(
         "department", "resolved_department"
     ).withColumnRenamed("division", "resolved_division").withColumnRenamed("office_location", "resolved_office")
@@ -184,6 +187,18 @@ HISTORY_COLUMNS = [
 ]
 
 
+def _materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to the shared checkpoint folder and read it from there.
+
+    The band lookup reads the resolved rows twice (for its probes and for the
+    join back); cutting the lineage here keeps the title, org-unit and
+    termination lookups from being computed again for each read, and a lost
+    executor recovers from the written copy.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def _nearest_in_tier(cands: DataFrame, keys: list[str]) -> DataFrame:
     """Of each probe's best-tier bands, the one whose target is nearest the salary."""
     gap = F.abs(F.col("salary").cast("double") - F.col("target_annual_salary_usd").cast("double"))
@@ -216,7 +231,7 @@ def history_projection(
     that band. Band matching runs on distinct (title, department, band date,
     salary) probes and joins back, so pay rows are never multiplied.
     """
-    rows = _history_base(pay, titles, org, floor, employees)
+    rows = _materialize(_history_base(pay, titles, org, floor, employees))
     rows = rows.withColumn("_band_dept", F.coalesce("resolved_department", "resolved_division", "department"))
     keys = ["job_title", "_band_dept", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("job_title").isNotNull() & F.col("band_effective_date").isNotNull()).distinct()
@@ -272,7 +287,7 @@ def history_exact_match(
     the band at the record's own step when there is one. The target comes from
     the lowest tier found.
     """
-    rows = _history_base(pay, titles, org, floor, employees)
+    rows = _materialize(_history_base(pay, titles, org, floor, employees))
     keys = ["job_title", "level", "step", "band_effective_date", "salary"]
     probes = rows.select(*keys).where(F.col("band_effective_date").isNotNull()).distinct()
     c = band_plans.clean(bands)
