@@ -7,6 +7,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,10 @@ def export_bundle(
     """Write every table under one run stamp and a manifest beside them.
 
     A table that cannot be built (missing input or column) is skipped and is
-    absent from the manifest. Rows are counted on the written files, which
-    describes what was exported without computing any table twice. The
-    manifest (name, description, rows, columns, file) is written as
-    ``manifest_<stamp>`` and returned.
+    absent from the manifest. Each table is kept (memory, spilling to disk)
+    while it is written and counted, so it is computed once; a lost copy is
+    rebuilt from its lineage. The manifest (name, description, rows, columns,
+    file) is written as ``manifest_<stamp>`` and returned.
     """
     entries = []
     for item in items:
@@ -85,8 +86,12 @@ def export_bundle(
             df = item.build()
         except AnalysisException:
             continue
-        path = write_snapshot(df, out_dir, item.name, run_ts, fmt)
-        rows = read_export(spark, path, df.schema, fmt, multiline=True).count()
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            path = write_snapshot(kept, out_dir, item.name, run_ts, fmt)
+            rows = kept.count()
+        finally:
+            kept.unpersist()
         entries.append((item.name, item.description, rows, len(df.columns), path))
     manifest = spark.createDataFrame(
         entries, "name string, description string, rows bigint, columns int, file string"
