@@ -64,13 +64,15 @@ def asof_dates(
             cond = cond & F.col(k).isNotNull()
         return df.where(cond)
 
-    p = nonnull(probes.select(*keys, date_col), date_col).select(*keys, F.col(date_col).alias(_D)).distinct()
+    # Neither input is de-duplicated up front (that would shuffle each of them
+    # once more): repeated history dates do not change a running maximum, and
+    # repeated probes are dropped inside the scan, where they sit side by side.
+    p = nonnull(probes.select(*keys, date_col), date_col).select(*keys, F.col(date_col).alias(_D))
     h = nonnull(history, history_date_col).select(
         *keys,
         F.col(history_date_col).alias(_D),
         (F.col(flag_col).cast("boolean") if flag_col else F.lit(True)).alias(_FLAG),
     )
-    h = h.groupBy(*keys, _D).agg(F.bool_or(_FLAG).alias(_FLAG)) if flag_col else h.drop(_FLAG).distinct()
     p = p.withColumn(_B, month_index(_D))
     h = h.withColumn(_B, month_index(_D))
 
@@ -85,19 +87,18 @@ def asof_dates(
     for suffix, cond in channels:
         probe_rows = probe_rows.withColumn(hist_cols[suffix], F.lit(None).cast("date"))
         hist_rows = hist_rows.withColumn(hist_cols[suffix], F.when(cond, F.col(_D)))
-    rows = probe_rows.unionByName(hist_rows.drop(_FLAG) if flag_col else hist_rows)
+    rows = probe_rows.unionByName(hist_rows.drop(_FLAG))
 
     # Level 1: running scan inside each (key, month). At equal dates a history
     # row must precede the probe when the side is inclusive and follow it when
     # strict; booleans sort false first.
-    def scan_window(descending: bool, strict: bool) -> Window:
+    def scan_order(descending: bool, strict: bool) -> Window:
         tie = ~F.col(_PROBE) if strict else F.col(_PROBE)
         d = F.col(_D).desc() if descending else F.col(_D).asc()
-        return (
-            Window.partitionBy(*keys, _B)
-            .orderBy(d, tie.asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        return Window.partitionBy(*keys, _B).orderBy(d, tie.asc())
+
+    def scan_window(descending: bool, strict: bool) -> Window:
+        return scan_order(descending, strict).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     side_specs = []
     if before:
@@ -108,9 +109,13 @@ def asof_dates(
     outputs = [
         (f"{name}{suffix}", w, agg, desc, hist_cols[suffix]) for name, w, agg, desc in side_specs for suffix, _ in channels
     ]
+    # In scan order, a probe repeating the one just before it is a duplicate.
+    first_w = scan_order(False, strict_before) if before else scan_order(True, strict_after)
+    repeat = (F.lag(_PROBE).over(first_w) & (F.lag(_D).over(first_w) == F.col(_D))).cast("boolean")
     level1 = rows.select(
-        *keys, _D, _B, _PROBE, *[F.last(col, ignorenulls=True).over(w).alias(out) for out, w, _, _, col in outputs]
-    ).where(F.col(_PROBE))
+        *keys, _D, _B, _PROBE, repeat.alias("_repeat"),
+        *[F.last(col, ignorenulls=True).over(w).alias(out) for out, w, _, _, col in outputs],
+    ).where(F.col(_PROBE) & ~F.coalesce(F.col("_repeat"), F.lit(False))).drop("_repeat")
 
     # Level 2: carry from earlier (or later) months via per-month summaries.
     summary = _summaries(h, keys, outputs, channels, hist_cols).withColumn(_PROBE, F.lit(False))

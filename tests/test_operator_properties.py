@@ -29,7 +29,9 @@ def d(n):
 def test_asof_matches_brute_force(spark, probes, hist, strict):
     p = spark.createDataFrame([(k, d(x)) for k, x in probes], "k string, pd date").repartition(3)
     h = spark.createDataFrame([(k, d(x)) for k, x in hist], "k string, hd date").repartition(2)
-    got = {(r.k, r.pd): (r.date_before, r.date_after) for r in asof_dates(p, h, ["k"], "pd", "hd", strict_before=strict).collect()}
+    out = asof_dates(p, h, ["k"], "pd", "hd", strict_before=strict).collect()
+    assert len(out) == len({(r.k, r.pd) for r in out}), "one row per distinct probe"
+    got = {(r.k, r.pd): (r.date_before, r.date_after) for r in out}
     want = {}
     for k, x in set(probes):
         before = [y for kk, y in hist if kk == k and (y < x if strict else y <= x)]
@@ -137,6 +139,7 @@ def test_asof_flagged_sides_match_brute_force(spark, probes, hist):
     p = spark.createDataFrame([(k, d(x)) for k, x in probes], "k string, pd date")
     h = spark.createDataFrame([(k, d(x), f) for k, x, f in hist], "k string, hd date, f boolean").repartition(2)
     out = asof_dates(p, h, ["k"], "pd", "hd", "b", "a", flag_col="f").collect()
+    assert len(out) == len({(r.k, r.pd) for r in out}), "one row per distinct probe"
     got = {(r.k, r.pd): (r.b, r.a, r.b_f, r.a_f) for r in out}
     want = {}
     for k, x in set(probes):
