@@ -187,43 +187,48 @@ def misalignment_report(
     units fail to cover the effective date. The cohort also admits rows whose
     status is ACTIVE whatever their hire date.
     """
-    cohort = with_effective_date(consulting_cohort(pay, or_status="ACTIVE"))
-    probes = cohort.select("employee_number", "comp_effective_date")
+    cohort = with_effective_date(consulting_cohort(pay, or_status="ACTIVE")).withColumn(
+        "_email", norm_email("work_email")
+    )
     # One as-of pass gives both the neighbours (all changes, NULL titles
     # included) and the nearest changes with a title, for the 15-day test.
-    hist = title_dates(title_changes, with_null_titles=True).withColumn("titled", F.col("title").isNotNull())
+    hist = title_dates(title_changes, with_null_titles=True)
     near = asof_dates(
-        probes, hist, ["employee_number"], "comp_effective_date", "title_change_date", "prior_date", "next_date",
+        cohort.select("employee_number", "comp_effective_date"),
+        hist.withColumn("titled", F.col("title").isNotNull()),
+        ["employee_number"], "comp_effective_date", "title_change_date", "prior_date", "next_date",
         flag_col="titled",
     )
     matched = (F.datediff("comp_effective_date", "prior_date_titled") <= window_days) | (
         F.datediff("next_date_titled", "comp_effective_date") <= window_days
     )
-    open_probes = near.where(~F.coalesce(matched, F.lit(False))).select(
-        "employee_number", "comp_effective_date", "prior_date", "next_date"
-    )
-    sides = _with_neighbour_titles(open_probes, hist.drop("titled"))
-    # Undated rows have no probe and are never matched: they stay in the report.
-    unmatched = cohort.join(
-        near.where(F.coalesce(matched, F.lit(False))).select("employee_number", "comp_effective_date"),
-        ["employee_number", "comp_effective_date"],
-        "left_anti",
+    near = near.select(
+        "employee_number", "comp_effective_date", "prior_date", "next_date",
+        F.coalesce(matched, F.lit(False)).alias("_matched"),
     )
+    # Coverage is computed for every cohort email and date: it does not depend
+    # on the title match, so the as-of result is read once.
+    cover_probes = cohort.select(F.col("_email").alias("email"), "comp_effective_date").where(
+        F.col("email").isNotNull() & F.col("comp_effective_date").isNotNull()
+    ).distinct()
+    flags = coverage_flags(cover_probes, org).withColumnRenamed("email", "_email")
     people = title_changes.select("employee_number").distinct().withColumn("_has_history", F.lit(True))
-
-    email = norm_email("work_email")
-    probes_org = unmatched.select(email.alias("email"), "comp_effective_date").where(F.col("email").isNotNull())
-    flags = coverage_flags(probes_org.distinct(), org)
-
+    prior = hist.select(
+        "employee_number", F.col("title_change_date").alias("prior_date"), F.col("title").alias("prior_title")
+    )
+    nxt = hist.select(
+        "employee_number", F.col("title_change_date").alias("next_date"), F.col("title").alias("next_title")
+    )
+    # Undated rows have no as-of row and are never matched: they stay in the report.
     rows = (
-        unmatched.withColumn("_email", email)
-        .join(sides, ["employee_number", "comp_effective_date"], "left")
+        cohort.join(near, ["employee_number", "comp_effective_date"], "left")
+        .where(~F.coalesce("_matched", F.lit(False)))
+        .join(prior, ["employee_number", "prior_date"], "left")
+        .join(nxt, ["employee_number", "next_date"], "left")
         .join(people, ["employee_number"], "left")
-        .join(
-            flags.withColumnRenamed("email", "_email"),
-            ["_email", "comp_effective_date"],
-            "left",
-        )
+        .join(flags, ["_email", "comp_effective_date"], "left")
+        .withColumn("days_from_prior", F.datediff("comp_effective_date", "prior_date"))
+        .withColumn("days_to_next", F.datediff("next_date", "comp_effective_date"))
     )
     reason = (
         F.when(F.col("_has_history").isNull(), F.lit("no title history for employee"))
