@@ -47,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_staffwise_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
