@@ -103,3 +103,30 @@ def test_model_runs_after_an_export_in_the_same_session(spark, sf_tiny, scratch)
     export_bundle_manifest(spark, sf_tiny, run_ts=dt.datetime(2026, 7, 1), out_dir=scratch).collect()
     fitted, feats = deals.fit_win_model(read_table(spark, sf_tiny, "deal_schedule"))
     assert deals.score_open(fitted.model, feats).count() == feats.where(~F.col("closed")).count()
+
+
+def test_small_side_broadcasts_only_within_its_limit(spark, sf_tiny):
+    from staffwise.operators import small_side
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = read_table(spark, sf_tiny, "time_entries").select("user_id", "entry_id")
+        staff = read_table(spark, sf_tiny, "staff").select(F.col("id").alias("user_id"), "role")
+        hinted = big.join(small_side(staff), "user_id")
+        assert "BroadcastHashJoin" in plan(hinted)
+        unhinted = big.join(small_side(staff, limit_bytes=1), "user_id")
+        assert "BroadcastHashJoin" not in plan(unhinted) and "SortMergeJoin" in plan(unhinted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_forecast_extends_each_role_past_the_last_booked_month(spark, sf_small):
+    out = capacity.capacity_forecast(spark, sf_small)
+    booked = out.where(F.col("kind") == "booked")
+    fc = out.where(F.col("kind") == "forecast")
+    last = booked.agg(F.max("month")).first()[0]
+    months = sorted({r.month for r in fc.select("month").distinct().collect()})
+    assert len(months) == 6 and months[0] > last
+    assert fc.where(F.col("hours") < 0).count() == 0
+    roles_with_history = {r.role for r in booked.select("role").distinct().collect()}
+    assert {r.role for r in fc.select("role").distinct().collect()} <= roles_with_history
