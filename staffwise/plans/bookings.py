@@ -376,7 +376,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "pay_records"))
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 _CURRENT_SQL = """
   SELECT * FROM time_entries t

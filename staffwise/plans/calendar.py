@@ -99,7 +99,7 @@ def calendar_hours_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours_check(read_table(spark, data_dir, "work_calendar"))
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 CALENDAR_INGEST_SQL = """
 SELECT region, month, start_date, end_date,

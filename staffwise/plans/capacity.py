@@ -328,7 +328,7 @@ def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "staff"))
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 _REGION_CASE = "CASE " + " ".join(f"WHEN s.location = '{k}' THEN '{v}'" for k, v in OFFICE_REGIONS.items()) + " END"
 

@@ -195,7 +195,7 @@ def deal_win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_open(fitted.model, feats)
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 WEIGHTED_DEALS_BY_MONTH_SQL = """
 SELECT region, CAST(date_trunc('month', schedule_month) AS DATE) AS month,

@@ -263,7 +263,7 @@ def leave_balance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance(read_table(spark, data_dir, "leave_records"))
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 _DETAIL_SQL = """
   SELECT l.*, CASE

@@ -286,7 +286,7 @@ def mlt_transition_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return transition_pay(read_table(spark, data_dir, "pay_records"), read_table(spark, data_dir, "org_assignments"))
 
 
-# Reference SQL (DuckDB) for testing, written with correlated subqueries.
+# The same results in DuckDB SQL, written with correlated subqueries, for tests.
 
 _ORG_SQL = """
   SELECT nullif(lower(trim(email)), '') AS email, org_unit AS unit,

@@ -329,7 +329,7 @@ def comp_history_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 SALARY_CHANGE_EVENTS_SQL = """
 WITH p AS (SELECT employee_number, coalesce(salary_start_date, start_date) AS comp_effective_date,

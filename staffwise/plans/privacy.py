@@ -145,7 +145,7 @@ def sanitize_report(spark: SparkSession, data_dir: str, sheets: Sequence[str] =
     return report
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 SANITIZE_COMP_EXPORT_SQL = """
 SELECT job_title, division, department, office_location, level, step, salary, salary_currency, type,

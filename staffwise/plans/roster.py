@@ -97,7 +97,7 @@ def report_export_formats(spark: SparkSession, data_dir: str, out_dir: str | Non
     return frames[0].unionByName(frames[1])
 
 
-# Reference SQL (DuckDB) for testing.
+# The same results in DuckDB SQL, for tests.
 
 ROSTER_WITH_DEFAULTS_SQL = """
 SELECT id, first_name || ' ' || last_name AS full_name, first_name, last_name,

@@ -353,7 +353,7 @@ def title_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_spells(read_table(spark, data_dir, "title_changes"))
 
 
-# Reference SQL (DuckDB) for testing: the same results by correlated subqueries.
+# The same results in DuckDB SQL, by correlated subqueries, for tests.
 
 _PROBES_SQL = """
   SELECT DISTINCT employee_number, coalesce(salary_start_date, start_date) AS comp_effective_date

@@ -204,7 +204,7 @@ def leave_batches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_totals(spark, root)
 
 
-# Reference SQL (DuckDB) for testing: the batch computations the streams must equal.
+# The batch results the streams must equal, in DuckDB SQL, for tests.
 
 BOOKINGS_INCREMENTAL_REFRESH_SQL = """
 WITH cur AS (SELECT DISTINCT * FROM time_entries t
