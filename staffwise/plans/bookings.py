@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import LEADERSHIP_ROLES, month_start, norm_email, week_start
+from staffwise.operators import small_side
 from staffwise.plans.common import (
     EXTRACT_DATE,
     as_date,
@@ -70,7 +71,7 @@ def late_entries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_demand(entries: DataFrame, staff: DataFrame, placeholder_name: str = "Placeholder") -> DataFrame:
     """Scheduled hours on placeholder resources per client and month."""
     ph = staff.where(F.col("first_name") == placeholder_name).select(F.col("id").alias("user_id"))
-    rows = entries.join(ph, "user_id", "left_semi")
+    rows = entries.join(small_side(ph), "user_id", "left_semi")
     return rows.groupBy("client", month_start("entry_date").alias("month")).agg(
         hours_sum("scheduled_hours"), F.count(F.lit(1)).alias("entries")
     )
@@ -186,7 +187,10 @@ def leaders_with_org(staff: DataFrame, roster: DataFrame) -> DataFrame:
 def staffed(entries: DataFrame, staff: DataFrame, roster: DataFrame) -> DataFrame:
     """Every time entry of a leadership user with the user's current org units."""
     users = leaders_with_org(staff, roster).withColumnRenamed("id", "user_id")
-    return entries.join(users, "user_id").select(*STAFFED_COLUMNS)
+    # Users are broadcast while their size estimate allows, so a user with a
+    # large share of all bookings never lands in one shuffle partition; beyond
+    # that the join shuffles and adaptive execution splits a skewed user.
+    return entries.join(small_side(users), "user_id").select(*STAFFED_COLUMNS)
 
 
 def staffed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

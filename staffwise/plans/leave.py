@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import leave_category, month_start
-from staffwise.operators import expand_months, merge_ranges, overlapping_pairs
+from staffwise.operators import expand_months, merge_ranges, overlapping_pairs, small_side
 from staffwise.plans.common import EXTRACT_DATE, as_date, leadership_staff
 from staffwise.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def roster_flags(leave: DataFrame, staff: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("by_number", F.lit(True))
     )
-    out = leave.join(names, "full_name", "left").join(numbers, "employee_number", "left")
+    out = leave.join(small_side(names), "full_name", "left").join(small_side(numbers), "employee_number", "left")
     return out.withColumn("by_name", F.coalesce("by_name", F.lit(False))).withColumn(
         "by_number", F.coalesce("by_number", F.lit(False))
     )
