@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, month_start, norm_email, org_kind
-from staffwise.operators import asof_dates, covering_intervals, merge_ranges, neighbour_rows
+from staffwise.operators import asof_dates, covering_intervals, merge_ranges, neighbour_rows, small_side
 from staffwise.operators.ranges import end_or_open, open_end
 from staffwise.plans.common import (
     COHORT_FLOOR,
@@ -119,7 +119,8 @@ def rows_before_transition(
     """
     trans = mlt_transitions(org).withColumnRenamed("email", "_email")
     p = with_effective_date(pay).withColumn("_email", norm_email("work_email"))
-    p = p.join(trans, "_email", "left")
+    # One row per person who moved: broadcast while its estimate allows.
+    p = p.join(small_side(trans), "_email", "left")
     moved = F.col("transition_date").isNotNull()
     day_before = F.date_sub("transition_date", 1)
     keep = F.when(moved, F.col("comp_effective_date") < F.col("transition_date")).otherwise(

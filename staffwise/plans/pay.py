@@ -149,7 +149,7 @@ def _history_base(
     ).distinct()
     rows = resolve_titles(scoped.drop("comp_effective_date"), titles)
     attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
-    rows = rows.join(attrs, "employee_number", "left")
+    rows = rows.join(small_side(attrs), "employee_number", "left")
     units = units_at_date(probes, org).withColumnRenamed("email", "_email").withColumnRenamed(
         "department", "resolved_department"
     ).withColumnRenamed("division", "resolved_division").withColumnRenamed("office_location", "resolved_office")
@@ -158,7 +158,7 @@ def _history_base(
     status = terminations_by_email(pay, titles).select(
         F.col("email").alias("_email"), F.col("inactive").alias("_inactive"), F.col("termination_date").alias("_term")
     )
-    rows = rows.join(status, "_email", "left")
+    rows = rows.join(small_side(status), "_email", "left")
     for c in ("department_end", "division_end", "office_end"):
         unit_start = c.replace("_end", "_start")
         rows = rows.withColumn(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, norm_email, norm_key
-from staffwise.operators import asof_dates, neighbour_rows
+from staffwise.operators import asof_dates, neighbour_rows, small_side
 from staffwise.plans.common import (
     consulting_cohort,
     pay_probes,
@@ -225,7 +225,7 @@ def misalignment_report(
         .where(~F.coalesce("_matched", F.lit(False)))
         .join(prior, ["employee_number", "prior_date"], "left")
         .join(nxt, ["employee_number", "next_date"], "left")
-        .join(people, ["employee_number"], "left")
+        .join(small_side(people), ["employee_number"], "left")
         .join(flags, ["_email", "comp_effective_date"], "left")
         .withColumn("days_from_prior", F.datediff("comp_effective_date", "prior_date"))
         .withColumn("days_to_next", F.datediff("next_date", "comp_effective_date"))
