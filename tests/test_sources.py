@@ -150,3 +150,18 @@ def test_role_check_rejects_other_roles(spark):
     check_roles(spark.createDataFrame([("Tech",), ("Design",)], "role string"))
     with pytest.raises(UnexpectedRoleError):
         check_roles(spark.createDataFrame([("Tech",), ("Tech ",)], "role string"))
+
+
+def test_read_csv_snake_cases_headers_and_keeps_quoted_line_breaks(spark, scratch):
+    from staffwise.sources.files import read_csv, snake
+
+    path = os.path.join(scratch, "bands.csv")
+    # Made-up band rows; one header holds a line break, as exported sheets can.
+    with open(path, "w") as f:
+        f.write('Comp Group,"Annual Salary\nUSD",Roles/ Titles\n')
+        f.write('G1,"$120,000","Designer, Senior Designer"\n')
+        f.write('G2,TBD,"Analyst"\n')
+    df = read_csv(spark, path, multiline=True)
+    assert df.columns == ["comp_group", "annual_salary_usd", "roles_titles"]
+    assert [tuple(r) for r in df.collect()] == [("G1", "$120,000", "Designer, Senior Designer"), ("G2", "TBD", "Analyst")]
+    assert snake("Holiday #1") == "holiday_1" and snake("  ") == "column"
