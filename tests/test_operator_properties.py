@@ -151,3 +151,17 @@ def test_asof_flagged_sides_match_brute_force(spark, probes, hist):
         fa = [y for kk, y, f in hist if kk == k and f and y >= x]
         want[(k, d(x))] = (near(allb, max), near(alla, min), near(fb, max), near(fa, min))
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 700), st.integers(0, 120), st.floats(0, 50, allow_nan=False)), max_size=20))
+def test_prorated_months_keep_each_total(spark, rows):
+    from staffwise.operators import expand_months
+
+    data = [(i, d(s), d(s + n), v) for i, (s, n, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, start_date date, departure_date date, used double")
+    out = expand_months(df, "start_date", "departure_date", prorate=("used",))
+    sums = {r.k: r.total for r in out.groupBy("k").agg(F.sum("used").alias("total")).collect()}
+    assert set(sums) == {r[0] for r in data}
+    for k, _, _, v in data:
+        assert abs(sums[k] - v) <= 1e-9 * max(1.0, v)
