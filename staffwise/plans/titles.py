@@ -15,7 +15,6 @@ from staffwise.functions import fold, norm_email, norm_key
 from staffwise.operators import asof_dates, neighbour_rows, small_side
 from staffwise.plans.common import (
     consulting_cohort,
-    pay_probes,
     title_dates,
     with_effective_date,
 )
@@ -32,6 +31,15 @@ PAY_COLUMNS = [
 ]
 
 
+def _raw_probes(pay: DataFrame) -> DataFrame:
+    """(employee_number, comp_effective_date) of every pay row, repeats included.
+
+    The as-of scan drops repeated probes itself, so no separate distinct
+    (and shuffle) is needed before it.
+    """
+    return with_effective_date(pay).select("employee_number", "comp_effective_date")
+
+
 def resolve_titles(pay: DataFrame, title_changes: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Title in force at each pay row's effective date, with the rule that chose it.
 
@@ -87,7 +95,7 @@ def titles_before(pay: DataFrame, title_changes: DataFrame) -> DataFrame:
     """Latest non-NULL title change on or before each (person, effective date)."""
     hist = title_dates(title_changes)
     near = asof_dates(
-        pay_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", after=None
+        _raw_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", after=None
     )
     return (
         near.join(
@@ -112,7 +120,7 @@ def titles_after(pay: DataFrame, title_changes: DataFrame, window_days: int = WI
     """Earliest non-NULL title change on or after each date, within ``window_days``."""
     hist = title_dates(title_changes)
     near = asof_dates(
-        pay_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", before=None
+        _raw_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", before=None
     )
     near = near.withColumn(
         "date_after",
@@ -174,7 +182,7 @@ def neighbours(probes: DataFrame, title_changes: DataFrame) -> DataFrame:
 def title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the nearest title change on each side of every pay effective date."""
     pay = read_table(spark, data_dir, "pay_records")
-    return neighbours(pay_probes(pay), read_table(spark, data_dir, "title_changes"))
+    return neighbours(_raw_probes(pay), read_table(spark, data_dir, "title_changes"))
 
 
 def misalignment_report(
@@ -522,7 +530,7 @@ def history_gaps(pay: DataFrame, title_changes: DataFrame) -> DataFrame:
     """
     hist = title_dates(title_changes, with_null_titles=True)
     near = asof_dates(
-        pay_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", "_before", "_after"
+        _raw_probes(pay), hist, ["employee_number"], "comp_effective_date", "title_change_date", "_before", "_after"
     )
     return near.where(F.col("_before").isNull() & F.col("_after").isNotNull()).select(
         "employee_number",
