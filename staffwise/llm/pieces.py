@@ -33,7 +33,7 @@ from staffwise.llm.frames import documents, id_and_text
 
 SPACE = "▁"
 #: Words and neighbouring pairs that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class Vocabulary:
@@ -67,7 +67,9 @@ class Codec:
         self.characters = {c for piece in vocabulary.pieces for c in piece}
         self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.outputs))]
         self.fits_after: dict[tuple[str, str], bool] = {}
+        self.beginnings: dict[int, list[tuple[int, int, str]]] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.cut = self._word_pattern()
         sizes = np.array([len(x) for x in vocabulary.outputs])
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
@@ -105,25 +107,35 @@ class Codec:
             self.fits_after[left, right] = known
         return known
 
+    def choices(self, match: tuple[int, int, str]) -> list[tuple[int, int, str]]:
+        """The pieces that ``match`` begins with, itself included, from short to long."""
+        known = self.beginnings.get(match[1])
+        if known is None:
+            pieces = self.vocabulary.pieces
+            known = [(k, pieces[match[2][:k]][0], match[2][:k]) for k in range(1, match[0] + 1) if match[2][:k] in pieces]
+            self.beginnings[match[1]] = known
+        return known
+
     def encode_known(self, text: str) -> list[int]:
         """Ids of a text made of characters that the vocabulary holds."""
         whole = self.vocabulary.pieces.get(text)
         if whole is not None and self.fits("", text):
             return [whole[0]]
         n = len(text)
-        starting: list[list[tuple[int, int, str]]] = [[] for _ in range(n)]
+        longest: list = [None] * n
         for end, match in self.automaton.iter(text):
-            starting[end + 1 - match[0]].append(match)  # ends come in order: short to long
+            longest[end + 1 - match[0]] = match  # ends ascend, so the longest comes last
         failed = bytearray(n + 1)
         taken: list[tuple[int, int, str]] = []
-        tries = [len(starting[0])]
+        choices = self.choices(longest[0])
+        tries = [(choices, len(choices))]
         at = 0
         while at < n:
             left = taken[-1][2] if taken else ""
-            k = tries[-1]
+            choices, k = tries[-1]
             while k:
                 k -= 1
-                match = starting[at][k]
+                match = choices[k]
                 if not failed[at + match[0]] and self.fits(left, match[2]):
                     break
             else:
@@ -132,11 +144,12 @@ class Codec:
                 tries.pop()
                 at -= taken.pop()[0]
                 continue
-            tries[-1] = k
+            tries[-1] = choices, k
             taken.append(match)
             at += match[0]
             if at < n:
-                tries.append(len(starting[at]))
+                choices = self.choices(longest[at])
+                tries.append((choices, len(choices)))
         return [match[1] for match in taken]
 
     def encode_word(self, word: str) -> bytes:
@@ -155,15 +168,15 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids with begin and end."""
-        words = self.words
-        if len(words) > REMEMBERED:
-            words.clear()
+        if len(self.words) > REMEMBERED:
+            self.words, self.older_words = {}, self.words
+        words, older = self.words, self.older_words
         parts = [self.packed[self.vocabulary.begin]]
         if text:
             for word in self.cut.findall(SPACE + text.replace(" ", SPACE)):
                 ids = words.get(word)
                 if ids is None:
-                    ids = self.encode_word(word)
+                    ids = older.get(word) or self.encode_word(word)
                     if len(word) < 64:
                         words[word] = ids
                 parts.append(ids)
