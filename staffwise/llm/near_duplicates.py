@@ -211,8 +211,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     met = _crowds(chosen.select("doc_id", F.col("entry.value").alias("value")), "value")
     members = classes.select("doc_id", "n_shingles", "sketch").mapInArrow(_packed, "doc_id long, n_shingles long, members binary")
     families = connected_components(_compare(met.join(members, "doc_id"), _may_be_similar))
-    # Full sets, for the documents in families only.
-    relatives = texts.join(families.withColumnRenamed("node", "doc_id"), "doc_id")
+    # Full sets, for the documents in families only. Families grow with the corpus,
+    # so texts meet them in a sort-merge join at every size.
+    relatives = texts.join(families.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
     sets = relatives.mapInArrow(_full_sets(shingle), "doc_id long, component long, n_shingles long, members binary")
     sets = written(sets, "near_duplicate_sets")
     meetings = _crowds(sets.select("doc_id", "component").distinct(), "component").join(sets.drop("component"), "doc_id")
