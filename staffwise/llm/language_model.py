@@ -32,6 +32,8 @@ from staffwise.llm.repeats import BLOCK, pack, unpack
 
 #: Pieces in which each predictor's table travels.
 SLICES = 8
+#: Share of each token's probability that follows the document's own past.
+OWN_PAST = 0.1
 #: Candidates for what every training token's count gives up in favour of the predictors.
 DISCOUNTS = np.array([0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.98])
 
@@ -245,6 +247,27 @@ def _answer(asked: pa.Table, scored: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(rows, _schema(ANSWERS))])
 
 
+def adapted(texts: np.ndarray, tokens: np.ndarray, log10_chances: np.ndarray) -> np.ndarray:
+    """Mix in how often the document itself has used each token so far.
+
+    ``texts`` and ``tokens`` number the text and the token of every position, in
+    reading order within each text. The share taken from the document's own past
+    is ``OWN_PAST``, so the chances still add up to one.
+    """
+    order = np.lexsort((tokens, texts))
+    new = np.append(True, (np.diff(texts[order]) != 0) | (np.diff(tokens[order]) != 0))[: len(order)]
+    begin = np.flatnonzero(new)
+    used = np.empty(len(order), np.int64)
+    used[order] = np.arange(len(order)) - begin[np.cumsum(new) - 1]
+    by_text = np.argsort(texts, kind="stable")
+    sizes = np.bincount(texts)
+    place = np.empty(len(order), np.int64)
+    place[by_text] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    own = np.where(place > 0, OWN_PAST, 0.0)
+    past = own * used / np.maximum(1, place)
+    return np.where(past > 0, np.log10(past + (1 - own) * 10 ** np.maximum(log10_chances, -300)), np.log10(1 - own) + log10_chances)
+
+
 RESULT = "doc_id long, n_tokens long, n_known long, n_bytes long, base_score double, score double"
 
 
@@ -263,10 +286,11 @@ def _score_documents(buckets: int, total: int, types: int, discount: float):
             scores[some] = np.frombuffer(rows[k]["scores"], "<f4")
         base = np.log10((counts + 0.5) / (total + 0.5 * (types + 1)))
         mixed = mixture(counts, scores, discount, total, types)
+        own = adapted(t.texts, back, mixed[back])
         n = table.num_rows
         return pa.table([
             table.column("doc_id"), np.bincount(t.texts, minlength=n), np.bincount(t.texts, counts[back] > 0, minlength=n).astype(np.int64),
-            np.diff(offsets), np.bincount(t.texts, base[back], minlength=n), np.bincount(t.texts, mixed[back], minlength=n)], schema=_schema(RESULT))
+            np.diff(offsets), np.bincount(t.texts, base[back], minlength=n), np.bincount(t.texts, own, minlength=n)], schema=_schema(RESULT))
     return score
 
 
