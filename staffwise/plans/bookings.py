@@ -292,33 +292,24 @@ def approx_hours_quantiles_by_role(spark: SparkSession, data_dir: str) -> DataFr
 def profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, non-NULL and distinct counts, sums and date range.
 
-    All statistics come from one aggregation over the table; the wide result
-    row is then unpivoted to one row per column.
+    Each column has an aggregation of its own, which reads just that column and
+    counts each value once before the shuffle.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"nn{i}"), F.count_distinct(c).alias(f"nd{i}")]
-        t = f.dataType.simpleString()
-        aggs.append((F.sum(c) if t == "double" else F.lit(None).cast("double")).alias(f"s{i}"))
-        aggs.append((F.min(c) if t == "date" else F.lit(None).cast("date")).alias(f"lo{i}"))
-        aggs.append((F.max(c) if t == "date" else F.lit(None).cast("date")).alias(f"hi{i}"))
-    wide = df.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString().replace("timestamp_ntz", "timestamp")).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"nn{i}").alias("non_null"),
-            F.col(f"nd{i}").alias("distinct_values"),
-            F.col(f"s{i}").alias("value_sum"),
-            F.col(f"lo{i}").alias("min_date"),
-            F.col(f"hi{i}").alias("max_date"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    out = None
+    for f in df.schema.fields:
+        kind = f.dataType.simpleString().replace("timestamp_ntz", "timestamp")
+        value, n = F.col("value"), F.col("n")
+        values = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        one = values.agg(
+            F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), n)), F.lit(0)).alias("non_null"),
+            F.count(value).alias("distinct_values"),
+            (F.sum(value * n) if kind == "double" else F.lit(None).cast("double")).alias("value_sum"),
+            (F.min(value) if kind == "date" else F.lit(None).cast("date")).alias("min_date"),
+            (F.max(value) if kind == "date" else F.lit(None).cast("date")).alias("max_date"),
+        ).select(F.lit(f.name).alias("column_name"), F.lit(kind).alias("data_type"), "*")
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,4 +548,4 @@ def export_staffed_bookings(spark: SparkSession, data_dir: str, out_dir: str, ru
         BundleItem("staffed_bookings", "Leadership bookings with current org units.", lambda: staffed(entries, staff, roster)),
         BundleItem("leadership_users", "Leadership users with current org units.", lambda: users),
     ]
-    return export_bundle(spark, items, out_dir, run_ts), coverage
+    return export_bundle(spark, items, out_dir, run_ts, complete=True), coverage

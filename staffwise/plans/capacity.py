@@ -194,21 +194,21 @@ def overview(
 ) -> DataFrame:
     """Master person-month table: capacity, leave and the region's pipeline.
 
-    Leave joins on full name over the same window (full amounts in each month
-    touched); leave days become hours at the calendar's 9 hours per day, and
+    Leave belongs to the staff member that its record resolves to, so people who
+    share a name keep their own (full amounts in each month touched); leave days
+    become hours at the calendar's 9 hours per day, and
     available hours are what is left of net hours after bookings and leave.
     Every lookup is unique on its join key, so no row is multiplied.
     """
     cap = capacity(entries, staff, calendar, today).withColumn(
         "full_name", F.concat("first_name", F.lit(" "), "last_name")
     )
-    d = leave_plans.detail(leave, staff)
-    lv = leave_plans.by_person_month(leave_plans.spread(d, month_start(as_date(today)))).select(
-        "full_name", "month", F.col("used").alias("leave_used"), F.col("scheduled").alias("leave_scheduled"),
+    lv = leave_plans.by_staff_month(leave, staff, today).select(
+        F.col("staff_id").alias("user_id"), "month", F.col("used").alias("leave_used"), F.col("scheduled").alias("leave_scheduled"),
         F.col("categories").alias("leave_categories"),
     )
     pipe = region_pipeline(deals, today).withColumnRenamed("weighted_amount", "region_weighted_pipeline")
-    out = cap.join(lv, ["full_name", "month"], "left").join(pipe, ["region", "month"], "left")
+    out = cap.join(lv, ["user_id", "month"], "left").join(pipe, ["region", "month"], "left")
     leave_days = F.coalesce("leave_used", F.lit(0.0)) + F.coalesce("leave_scheduled", F.lit(0.0))
     return out.select(
         "user_id", "month", "full_name", "role", "department", "region", "booked_hours", "net_working_hours",
@@ -239,7 +239,11 @@ def alerts(
     over_pct: float = 100.0,
     deal_amount: float = 100_000.0,
 ) -> DataFrame:
-    """Over-allocation, upcoming leave and high-value open deals as alert rows."""
+    """Over-allocation, upcoming leave and high-value open deals as alert rows.
+
+    A deal's value is the sum of all it has scheduled in the window; its alert
+    stands in the first of these months.
+    """
     over = ov.where(F.col("capacity_pct") > over_pct).select(
         F.lit("over_allocation").alias("alert_type"), "month", "region", "user_id",
         F.col("full_name").alias("subject"), F.col("capacity_pct").alias("value"),
@@ -255,12 +259,16 @@ def alerts(
             (F.col("month") >= first)
             & (F.col("month") <= last)
             & ~F.col("stage").isin(deal_plans.WON, deal_plans.LOST)
-            & (F.col("schedule_amount") >= deal_amount)
         )
+        .groupBy("opportunity_id")
+        .agg(
+            F.min("month").alias("month"), F.max("region").alias("region"), F.min("account_name").alias("account_name"),
+            F.min("engagement_name").alias("engagement_name"), F.sum("schedule_amount").cast("double").alias("value"),
+        )
+        .where(F.col("value") >= deal_amount)
         .select(
             F.lit("high_value_deal").alias("alert_type"), "month", "region", F.lit(None).cast("bigint").alias("user_id"),
-            F.concat_ws(" / ", "opportunity_id", "account_name", "engagement_name").alias("subject"),
-            F.col("schedule_amount").cast("double").alias("value"),
+            F.concat_ws(" / ", "opportunity_id", "account_name", "engagement_name").alias("subject"), "value",
         )
     )
     return over.unionByName(away).unionByName(big)
@@ -283,13 +291,12 @@ def forecast(
     entries: DataFrame,
     staff: DataFrame,
     today: dt.date | str = EXTRACT_DATE,
-    history_months: int = 12,
     horizon_months: int = 6,
 ) -> DataFrame:
     """Booked hours per role and month, extended past the last booked month.
 
-    Each role's monthly totals over the ``history_months`` before today's
-    month are fitted with a least-squares line (``regr_slope`` and
+    Each role's monthly totals over all complete months, those before today's,
+    are fitted with a least-squares line (``regr_slope`` and
     ``regr_intercept`` aggregates), which is projected for ``horizon_months``
     after the last month holding any entry; projections never go below 0.
     Rows are ``kind='booked'`` for months with entries and ``'forecast'``
@@ -299,9 +306,8 @@ def forecast(
     per_user = cur.groupBy("user_id", month_start("entry_date").alias("month")).agg(hours_sum("total_hours"))
     roles = staff.select(F.col("id").alias("user_id"), "role")
     per_role = per_user.join(roles, "user_id").groupBy("role", "month").agg(F.sum("total_hours").alias("hours"))
-    first = F.add_months(month_start(as_date(today)), -history_months)
     fit = (
-        per_role.where((F.col("month") >= first) & (F.col("month") < month_start(as_date(today))))
+        per_role.where(F.col("month") < month_start(as_date(today)))
         .withColumn("_x", month_index("month").cast("double"))
         .groupBy("role")
         .agg(
@@ -407,18 +413,12 @@ def utilization_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_share(staff: DataFrame, leave: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
     """Share of each department's leadership people with leave in a window month.
 
-    Leave matches people by full name, as in the leave reports; a person with
+    Leave belongs to the staff member that its record resolves to; a person with
     any used or scheduled leave touching the month counts as away.
     """
-    people = leader_months(staff, today).withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name"))
-    d = leave_plans.detail(leave, staff)
-    away = (
-        leave_plans.spread(d, month_start(as_date(today)))
-        .where(F.col("full_name").isNotNull())
-        .groupBy("full_name", "month")
-        .agg((F.sum("used") + F.sum("scheduled")).alias("leave_days"))
-    )
-    rows = people.join(away, ["full_name", "month"], "left")
+    away = leave_plans.by_staff_month(leave, staff, today).select(
+        F.col("staff_id").alias("user_id"), "month", (F.col("used") + F.col("scheduled")).alias("leave_days"))
+    rows = leader_months(staff, today).join(away, ["user_id", "month"], "left")
     out = rows.groupBy("department", "month").agg(
         F.count_distinct("user_id").alias("people"),
         F.count_distinct(F.when(F.col("leave_days") > 0, F.col("user_id"))).alias("people_on_leave"),

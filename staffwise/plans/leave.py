@@ -9,15 +9,19 @@ number, and spread it over a four-month reporting window.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import leave_category, month_start
+from staffwise.functions.text import blank_to_null, strip_ws
 from staffwise.operators import expand_months, merge_ranges, overlapping_pairs, small_side
 from staffwise.plans.common import EXTRACT_DATE, as_date, leadership_staff
 from staffwise.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 DETAIL_COLUMNS = [
     "seq", "full_name", "first_name", "last_name", "employee_number", "leave_type", "leave_category",
     "start_date", "departure_date", "used", "scheduled",
@@ -67,6 +71,93 @@ def leave_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail(read_table(spark, data_dir, "leave_records"), read_table(spark, data_dir, "staff"))
 
 
+def _key(c: str) -> Column:
+    """Text without surrounding white space or case; blank text is NULL."""
+    return blank_to_null(F.lower(strip_ws(c)))
+
+
+def resolve_staff(leave: DataFrame, staff: DataFrame) -> DataFrame:
+    """The staff member behind every leave record, and the rule that found them.
+
+    An employee number that one staff row holds decides. Otherwise the people
+    with the record's full name are candidates, except those known under another
+    number; one candidate, or one in the record's department and office, is
+    taken. Names are looked up once per distinct record key, so people with
+    thousands of leave rows cost one lookup.
+    """
+    people = staff.select(
+        F.col("id").alias("staff_id"), _key("employee_number").alias("s_number"), _key("department").alias("s_unit"),
+        _key("location").alias("s_office"), blank_to_null(F.lower(strip_ws(F.concat("first_name", F.lit(" "), "last_name")))).alias("name"),
+    )
+    numbers = people.where(F.col("s_number").isNotNull()).groupBy(F.col("s_number").alias("number")).agg(
+        F.min("staff_id").alias("by_number"), F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
+    keys = ["number", "name", "unit", "office"]
+    records = leave.select("seq", _key("employee_number").alias("number"), _key("full_name").alias("name"),
+                           _key("departments").alias("unit"), _key("office_location").alias("office"))
+    probes = records.select(*keys).distinct()
+    other = F.coalesce(F.col("s_number") != F.col("number"), F.lit(False))
+    same_unit = (F.col("s_unit") == F.col("unit")) & (F.col("s_office") == F.col("office"))
+    found = probes.join(people, "name").where(~other).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("named"), F.min("staff_id").alias("by_name"),
+        F.count_if(same_unit).alias("placed"), F.min(F.when(same_unit, F.col("staff_id"))).alias("by_unit"))
+    found = found.select(*[F.col(k).alias(f"f_{k}") for k in keys], "named", "by_name", "placed", "by_unit")
+    rows = records.join(numbers, "number", "left").join(found, [F.col(k).eqNullSafe(F.col(f"f_{k}")) for k in keys], "left")
+    method = (
+        F.when(F.col("by_number").isNotNull(), "number").when(F.col("named") == 1, "name")
+        .when(F.col("placed") == 1, "name_and_unit").when(F.col("named") > 0, "ambiguous").otherwise("none")
+    )
+    return rows.withColumn("method", method).select(
+        "seq",
+        F.when(F.col("method") == "number", F.col("by_number")).when(F.col("method") == "name", F.col("by_name"))
+        .when(F.col("method") == "name_and_unit", F.col("by_unit")).alias("staff_id"),
+        "method",
+    )
+
+
+def leave_staff_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: which staff member each leave record belongs to."""
+    return resolve_staff(read_table(spark, data_dir, "leave_records"), read_table(spark, data_dir, "staff"))
+
+
+def by_staff_month(leave: DataFrame, staff: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    """Leave days and categories per resolved staff id and month of today's window.
+
+    A record counts in full in every month it touches. Records that belong to no
+    single person are left out; ``resolve_staff`` lists them.
+    """
+    who = resolve_staff(leave, staff).where(F.col("staff_id").isNotNull())
+    rows = leave.where(is_actual(leave)).withColumn("leave_category", leave_category("leave_type"))
+    rows = spread(rows.select("seq", "leave_category", "start_date", "departure_date", "used", "scheduled").join(who, "seq"),
+                  month_start(as_date(today)))
+    by_category = rows.groupBy("staff_id", "month", "leave_category").agg(
+        F.min("seq").alias("first"), F.sum("used").alias("used"), F.sum("scheduled").alias("scheduled"))
+    return by_category.groupBy("staff_id", "month").agg(
+        F.sum("used").alias("used"), F.sum("scheduled").alias("scheduled"),
+        F.array_sort(F.collect_list(F.struct("first", "leave_category"))).alias("kinds"),
+    ).withColumn("categories", F.array_join("kinds.leave_category", ", ")).drop("kinds")
+
+
+def coverage_alerts(leave: DataFrame, staff: DataFrame, today: dt.date | str = EXTRACT_DATE, threshold: float = 0.1) -> DataFrame:
+    """Departments and window months in which more than ``threshold`` of the leaders are away."""
+    months = F.sequence(month_start(as_date(today)), F.add_months(month_start(as_date(today)), 3), F.expr("INTERVAL 1 MONTH"))
+    leaders = leadership_staff(staff).select(F.col("id").alias("staff_id"), "department", F.explode(months).alias("month"))
+    away = by_staff_month(leave, staff, today).select("staff_id", "month", F.lit(1).alias("away"))
+    out = leaders.join(away, ["staff_id", "month"], "left").groupBy("department", "month").agg(
+        F.count(F.lit(1)).alias("leaders"), F.count("away").alias("away"))
+    return out.withColumn("share_away", F.col("away") / F.col("leaders")).where(F.col("share_away") > threshold)
+
+
+def leave_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: where and when too much of the leadership is on leave.
+
+    Logs how many leave records belong to no single person and so count for nobody.
+    """
+    leave, staff = read_table(spark, data_dir, "leave_records"), read_table(spark, data_dir, "staff")
+    lost = resolve_staff(leave, staff).where(F.col("staff_id").isNull()).groupBy("method").count().collect()
+    LOG.info("leave records without a staff member: %s", {r["method"]: r["count"] for r in lost})
+    return coverage_alerts(leave, staff)
+
+
 def data_anchor(rows: DataFrame, today: dt.date | str = EXTRACT_DATE, n: int = 4) -> Column:
     """First month of the window: ``n`` months ending at the latest start month.
 
@@ -393,19 +484,58 @@ SELECT employee_number, accrual_year, sum(used) AS used, sum(scheduled) AS sched
 FROM leave_records WHERE employee_number IS NOT NULL GROUP BY 1, 2
 """
 
+LEAVE_STAFF_RESOLUTION_SQL = r"""
+WITH s AS (SELECT id, nullif(lower(regexp_replace(first_name || ' ' || last_name, '^\s+|\s+$', '', 'g')), '') AS name,
+    nullif(lower(regexp_replace(employee_number, '^\s+|\s+$', '', 'g')), '') AS num,
+    nullif(lower(regexp_replace(department, '^\s+|\s+$', '', 'g')), '') AS dept,
+    nullif(lower(regexp_replace(location, '^\s+|\s+$', '', 'g')), '') AS office FROM staff),
+l AS (SELECT seq, nullif(lower(regexp_replace(full_name, '^\s+|\s+$', '', 'g')), '') AS name,
+    nullif(lower(regexp_replace(employee_number, '^\s+|\s+$', '', 'g')), '') AS num,
+    nullif(lower(regexp_replace(departments, '^\s+|\s+$', '', 'g')), '') AS dept,
+    nullif(lower(regexp_replace(office_location, '^\s+|\s+$', '', 'g')), '') AS office FROM leave_records),
+n AS (SELECT num, min(id) AS id FROM s WHERE num IS NOT NULL GROUP BY 1 HAVING count(*) = 1),
+c AS (SELECT l.seq, count(s.id) AS k, min(s.id) AS id,
+    count(s.id) FILTER (WHERE s.dept = l.dept AND s.office = l.office) AS ku,
+    min(s.id) FILTER (WHERE s.dept = l.dept AND s.office = l.office) AS idu
+  FROM l LEFT JOIN s ON s.name = l.name AND (s.num IS NULL OR l.num IS NULL OR s.num = l.num) GROUP BY 1)
+SELECT l.seq, CASE WHEN n.id IS NOT NULL THEN n.id WHEN c.k = 1 THEN c.id WHEN c.ku = 1 THEN c.idu END AS staff_id,
+  CASE WHEN n.id IS NOT NULL THEN 'number' WHEN c.k = 1 THEN 'name' WHEN c.ku = 1 THEN 'name_and_unit'
+       WHEN c.k > 0 THEN 'ambiguous' ELSE 'none' END AS method
+FROM l LEFT JOIN n USING (num) JOIN c USING (seq)
+"""
+
+_STAFF_LEAVE_MONTHS_SQL = f"""
+  SELECT r.staff_id, CAST(m AS DATE) AS month, l.used, l.scheduled
+  FROM leave_records l JOIN ({LEAVE_STAFF_RESOLUTION_SQL}) r USING (seq),
+    generate_series(DATE '2026-07-01', DATE '2026-10-01', INTERVAL 1 MONTH) g(m)
+  WHERE r.staff_id IS NOT NULL AND (l.used > 0 OR l.scheduled > 0)
+    AND l.start_date < m + INTERVAL 1 MONTH AND coalesce(l.departure_date, l.start_date) >= m
+    AND coalesce(l.departure_date, l.start_date) >= l.start_date
+"""
+
+_LEADER_MONTHS_SQL = """
+  SELECT s.id, s.department, CAST(m AS DATE) AS month
+  FROM staff s, generate_series(DATE '2026-07-01', DATE '2026-10-01', INTERVAL 1 MONTH) g(m)
+  WHERE s.role IN ('Design', 'Principal', 'Program Management', 'Strategy', 'Studio', 'Tech')
+"""
+
 LEAVE_SHARE_BY_DEPARTMENT_SQL = f"""
-WITH e AS ({_expanded_sql("SELECT DATE '2026-07-01' AS lo")}),
-a AS (SELECT full_name, month, sum(used) + sum(scheduled) AS d FROM e WHERE full_name IS NOT NULL GROUP BY 1, 2),
-p AS (SELECT s.id, s.department, s.first_name || ' ' || s.last_name AS full_name, CAST(m AS DATE) AS month
-      FROM staff s, generate_series(DATE '2026-07-01', DATE '2026-10-01', INTERVAL 1 MONTH) g(m)
-      WHERE s.role IN ('Design', 'Principal', 'Program Management', 'Strategy', 'Studio', 'Tech'))
+WITH a AS (SELECT staff_id, month, sum(used) + sum(scheduled) AS d FROM ({_STAFF_LEAVE_MONTHS_SQL}) GROUP BY 1, 2),
+p AS ({_LEADER_MONTHS_SQL})
 SELECT p.department, p.month, count(DISTINCT p.id) AS people,
   count(DISTINCT p.id) FILTER (WHERE a.d > 0) AS people_on_leave, coalesce(sum(a.d), 0) AS leave_days,
   100.0 * count(DISTINCT p.id) FILTER (WHERE a.d > 0) / count(DISTINCT p.id) AS share_on_leave_pct
-FROM p LEFT JOIN a ON a.full_name = p.full_name AND a.month = p.month
+FROM p LEFT JOIN a ON a.staff_id = p.id AND a.month = p.month
 GROUP BY 1, 2
 """
 
+LEAVE_COVERAGE_ALERTS_SQL = f"""
+WITH a AS (SELECT DISTINCT staff_id, month FROM ({_STAFF_LEAVE_MONTHS_SQL})), p AS ({_LEADER_MONTHS_SQL})
+SELECT p.department, p.month, count(*) AS leaders, count(a.staff_id) AS away, count(a.staff_id) / count(*) AS share_away
+FROM p LEFT JOIN a ON a.staff_id = p.id AND a.month = p.month
+GROUP BY 1, 2 HAVING count(a.staff_id) / count(*) > 0.1
+"""
+
 
 def export_leave_reports(spark: SparkSession, data_dir: str, out_dir: str, run_ts) -> DataFrame:
     """Write leave detail, person-month and monthly totals under one run stamp.
@@ -430,4 +560,4 @@ def export_leave_reports(spark: SparkSession, data_dir: str, out_dir: str, run_t
             lambda: month_totals(spread(d, data_anchor(d))),
         ),
     ]
-    return export_bundle(spark, items, out_dir, run_ts)
+    return export_bundle(spark, items, out_dir, run_ts, complete=True)

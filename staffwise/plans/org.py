@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, month_start, norm_email, org_kind
@@ -109,12 +109,14 @@ def mlt_transition_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_before_transition(
-    pay: DataFrame, org: DataFrame, scope: str = "CONSULT", floor: dt.date | str = COHORT_FLOOR
+    pay: DataFrame, org: DataFrame, scope: str = "CONSULT", floor: dt.date | str = COHORT_FLOOR,
+    in_scope: Column | None = None,
 ) -> DataFrame:
     """Pay periods in consulting scope, each cut the day before the move to MLT.
 
     People who moved keep the rows that took effect before the move, whatever
-    their division; the others keep rows whose division contains ``scope``.
+    their division; the others keep rows whose division contains ``scope``, or
+    for which ``in_scope`` holds when it is given.
     Periods ending before ``floor`` are dropped. Repeated rows stay repeated.
     """
     trans = mlt_transitions(org).withColumnRenamed("email", "_email")
@@ -124,7 +126,7 @@ def rows_before_transition(
     moved = F.col("transition_date").isNotNull()
     day_before = F.date_sub("transition_date", 1)
     keep = F.when(moved, F.col("comp_effective_date") < F.col("transition_date")).otherwise(
-        fold("division").contains(scope.upper())
+        fold("division").contains(scope.upper()) if in_scope is None else in_scope
     )
     truncated = F.when(moved, F.least(F.coalesce("salary_end_date", day_before), day_before)).otherwise(
         F.col("salary_end_date")

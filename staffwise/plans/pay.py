@@ -15,13 +15,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions import month_start
+from staffwise.functions import fold, month_start, norm_email
 from staffwise.operators import asof_dates, filter_keys, neighbour_rows, overlapping_pairs, small_side
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
 from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
 from staffwise.session import checkpoint_root
-from staffwise.plans.org import rows_before_transition, terminations_by_email, units_at_date
+from staffwise.plans.org import pay_email_probes, rows_before_transition, terminations_by_email, units_at_date
 from staffwise.plans.titles import resolve_titles, title_attributes
 from staffwise.sources.tables import read_table
 
@@ -131,6 +131,11 @@ def _band_date(floor: dt.date | str) -> Column:
     return F.when(d.isNotNull(), F.greatest(d, as_date(floor)))
 
 
+def _in_consulting() -> Column:
+    """Whether the division in force, else the record's own, is a consulting one."""
+    return F.coalesce(fold(F.coalesce("resolved_division", "division")).contains("CONSULT"), F.lit(False))
+
+
 def _history_base(
     pay: DataFrame, titles: DataFrame, org: DataFrame, floor: dt.date | str, employees=None
 ) -> DataFrame:
@@ -138,22 +143,22 @@ def _history_base(
 
     ``employees`` (a list of employee numbers or a DataFrame of them) narrows
     the pay records first, so every lookup after it works on those people only.
+    Org units are resolved before the scope is applied: a row belongs to
+    consulting if the division in force then (else the record's own) or the
+    department in force then says so.
     """
     if employees is not None:
         pay = filter_keys(pay, "employee_number", employees)
-    scoped = rows_before_transition(pay, org, floor=floor).withColumn("comp_job_title_original", F.col("job_title"))
-    # Org units need only the email and date, so their probes come from the
-    # scoped rows, not from the title-resolved ones.
-    probes = scoped.select(F.col("_email").alias("email"), "comp_effective_date").where(
-        F.col("email").isNotNull() & F.col("comp_effective_date").isNotNull()
-    ).distinct()
-    rows = resolve_titles(scoped.drop("comp_effective_date"), titles)
-    attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
-    rows = rows.join(small_side(attrs), "employee_number", "left")
-    units = units_at_date(probes, org).withColumnRenamed("email", "_email").withColumnRenamed(
+    units = units_at_date(pay_email_probes(pay), org).withColumnRenamed("email", "_email").withColumnRenamed(
         "department", "resolved_department"
     ).withColumnRenamed("division", "resolved_division").withColumnRenamed("office_location", "resolved_office")
-    rows = rows.join(units, ["_email", "comp_effective_date"], "left")
+    dated = with_effective_date(pay).withColumn("_email", norm_email("work_email"))
+    placed = dated.join(units, ["_email", "comp_effective_date"], "left")
+    in_scope = _in_consulting() | F.coalesce(fold("resolved_department").contains("CONSULT"), F.lit(False))
+    scoped = rows_before_transition(placed, org, floor=floor, in_scope=in_scope)
+    rows = resolve_titles(scoped.withColumn("comp_job_title_original", F.col("job_title")).drop("comp_effective_date"), titles)
+    attrs = title_attributes(titles).select("employee_number", "termination_date", "preferred_first_name")
+    rows = rows.join(small_side(attrs), "employee_number", "left")
     # Open assignment ends of inactive people close at their termination date.
     status = terminations_by_email(pay, titles).select(
         F.col("email").alias("_email"), F.col("inactive").alias("_inactive"), F.col("termination_date").alias("_term")
@@ -174,7 +179,7 @@ def _history_base(
         (F.col("truncated_end").isNull() | (F.col("truncated_end") >= floor_d))
         & (F.col("termination_date").isNull() | (F.col("termination_date") >= floor_d))
     )
-    return rows.withColumn("band_effective_date", _band_date(floor))
+    return rows.withColumn("band_effective_date", _band_date(floor)).withColumnRenamed("start_date", "hire_date")
 
 
 HISTORY_COLUMNS = [
@@ -182,7 +187,8 @@ HISTORY_COLUMNS = [
     "comp_job_title_original", "title_date_used", "title_match_strategy", "division", "department", "resolved_department", "department_start",
     "department_end", "resolved_division", "division_start", "division_end", "resolved_office", "office_start",
     "office_end", "comp_effective_date", "band_effective_date", "salary_end_date", "truncated_end",
-    "transition_date", "termination_date", "user_status", "salary", "salary_currency", "level", "step",
+    "transition_date", "termination_date", "user_status", "type", "employee_type", "hire_date", "salary_start_date",
+    "salary", "salary_currency", "salary_notes", "level", "step",
     "target_annual_salary_usd", "band_match_tier",
 ]
 
@@ -283,12 +289,14 @@ def history_exact_match(
     Band tiers: 1, the whole title list equals the resolved title (ignoring
     case and surrounding spaces) in a band whose department list mentions
     CONSULT; 2, the same without the department test; 3, the record's
-    ``<level> - Step <step>`` equals the band's step level. Title tiers keep
+    ``<level> - Step <step>`` equals the band's step level, for people in a
+    consulting division. Title tiers keep
     the band at the record's own step when there is one. The target comes from
     the lowest tier found.
     """
     rows = _materialize(_history_base(pay, titles, org, floor, employees))
-    keys = ["job_title", "level", "step", "band_effective_date", "salary"]
+    rows = rows.withColumn("_consulting", _in_consulting())
+    keys = ["job_title", "level", "step", "band_effective_date", "salary", "_consulting"]
     probes = rows.select(*keys).where(F.col("band_effective_date").isNotNull()).distinct()
     c = band_plans.clean(bands)
     b = small_side(
@@ -312,7 +320,7 @@ def history_exact_match(
         "target_annual_salary_usd",
     )
     by_ls = probes.join(
-        b, [band_plans.level_key() == b.step_level, band_plans.in_force(probes.band_effective_date)]
+        b, [band_plans.level_key() == b.step_level, band_plans.in_force(probes.band_effective_date), probes["_consulting"]]
     ).select(*keys, F.lit(3).alias("band_match_tier"), "band_level", "band_step", "target_annual_salary_usd")
     picked = _nearest_in_tier(by_title.unionByName(by_ls), keys).drop("band_level", "band_step")
     out = _join_null_safe(rows, picked, keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,16 @@ def sample_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample(read_table(spark, data_dir, "staff"))
 
 
-def bundle_items(entries: DataFrame, staff: DataFrame, roster: DataFrame) -> list[BundleItem]:
+def bundle_items(table: Callable[[str], DataFrame]) -> list[BundleItem]:
+    """The staffing tables to export; ``table`` opens an input only when an item is built."""
     return [
         BundleItem(
             "staffed_bookings",
             "Time entries of leadership-role users with current department, division and office.",
-            lambda: staffed(entries, staff, roster),
+            lambda: staffed(table("time_entries"), table("staff"), table("org_roster")),
         ),
-        BundleItem("leadership_users", "Staff in the six leadership roles.", lambda: leadership_staff(staff)),
-        BundleItem("org_units", "Newest org roster line per normalised email.", lambda: roster_by_email(roster)),
+        BundleItem("leadership_users", "Staff in the six leadership roles.", lambda: leadership_staff(table("staff"))),
+        BundleItem("org_units", "Newest org roster line per normalised email.", lambda: roster_by_email(table("org_roster"))),
     ]
 
 
@@ -75,12 +77,7 @@ def export_bundle_manifest(
     """Job: export the staffing tables under one run stamp; return the manifest."""
     run_ts = run_ts or dt.datetime.combine(EXTRACT_DATE, dt.time())
     out_dir = out_dir or new_state_dir(spark, "bundles")
-    items = bundle_items(
-        read_table(spark, data_dir, "time_entries"),
-        read_table(spark, data_dir, "staff"),
-        read_table(spark, data_dir, "org_roster"),
-    )
-    return export_bundle(spark, items, out_dir, run_ts)
+    return export_bundle(spark, bundle_items(lambda name: read_table(spark, data_dir, name)), out_dir, run_ts)
 
 
 def report_export_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

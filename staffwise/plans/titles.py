@@ -220,6 +220,8 @@ def misalignment_report(
         F.col("email").isNotNull() & F.col("comp_effective_date").isNotNull()
     ).distinct()
     flags = coverage_flags(cover_probes, org).withColumnRenamed("email", "_email")
+    # Org history belongs to the email alone, so undated rows find it too.
+    known = org.select(norm_email("email").alias("_email")).distinct().withColumn("_known", F.lit(True))
     people = title_changes.select("employee_number").distinct().withColumn("_has_history", F.lit(True))
     prior = hist.select(
         "employee_number", F.col("title_change_date").alias("prior_date"), F.col("title").alias("prior_title")
@@ -235,19 +237,22 @@ def misalignment_report(
         .join(nxt, ["employee_number", "next_date"], "left")
         .join(small_side(people), ["employee_number"], "left")
         .join(flags, ["_email", "comp_effective_date"], "left")
+        .join(known, ["_email"], "left")
         .withColumn("days_from_prior", F.datediff("comp_effective_date", "prior_date"))
         .withColumn("days_to_next", F.datediff("next_date", "comp_effective_date"))
     )
+    unmatched = f"no title within ±{window_days}d and none before used as fallback"
     reason = (
         F.when(F.col("_has_history").isNull(), F.lit("no title history for employee"))
+        .when(F.col("comp_effective_date").isNull(), F.lit(unmatched))
         .when(F.col("prior_date").isNull(), F.concat(F.lit("only future titles; nearest +"), F.col("days_to_next").cast("string"), F.lit("d")))
         .when(F.col("next_date").isNull(), F.concat(F.lit("only older titles; nearest -"), F.col("days_from_prior").cast("string"), F.lit("d")))
-        .otherwise(F.lit(f"no title within ±{window_days}d and none before used as fallback"))
+        .otherwise(F.lit(unmatched))
     )
     notes = F.when(F.col("_email").isNull(), F.lit("missing work email")).otherwise(
         F.concat_ws(
             "; ",
-            F.when(~F.coalesce("has_any_org", F.lit(False)), F.lit("no org-units for email")),
+            F.when(F.col("_known").isNull(), F.lit("no org-units for email")),
             F.when(~F.coalesce("has_department", F.lit(False)), F.lit("no Department covering comp date")),
             F.when(~F.coalesce("has_division", F.lit(False)), F.lit("no Division covering comp date")),
             F.when(~F.coalesce("has_office", F.lit(False)), F.lit("no Office Location covering comp date")),

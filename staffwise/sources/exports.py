@@ -7,11 +7,22 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+# Text comes back from CSV as it was: padding stays, quotes are doubled.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# NULL is written as nothing and empty text as "". Reading keeps them apart only
+# if the marker for NULL isn't the empty text itself.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def stamp(run_ts: dt.datetime) -> str:
@@ -34,7 +45,7 @@ def export(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write as ``csv`` (with header) or ``json`` (one object per line)."""
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         w.json(path)
     elif fmt == "parquet":
@@ -52,7 +63,7 @@ def read_export(
     makes each file a single split.
     """
     if fmt == "csv":
-        return spark.read.option("header", True).option("multiLine", multiline).schema(schema).csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multiline).schema(schema).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "parquet":
@@ -70,14 +81,15 @@ class BundleItem:
 
 
 def export_bundle(
-    spark: SparkSession, items: list[BundleItem], out_dir: str, run_ts: dt.datetime, fmt: str = "csv"
+    spark: SparkSession, items: list[BundleItem], out_dir: str, run_ts: dt.datetime, fmt: str = "csv",
+    complete: bool = False,
 ) -> DataFrame:
     """Write every table under one run stamp and a manifest beside them.
 
     A table that cannot be built (missing input or column) is skipped and is
-    absent from the manifest. Each table is kept (memory, spilling to disk)
-    while it is written and counted, so it is computed once; a lost copy is
-    rebuilt from its lineage. The manifest (name, description, rows, columns,
+    absent from the manifest; with ``complete`` it fails the run instead. Rows
+    are counted by an aggregation of their own, which reads few columns, so no
+    table is held in memory. The manifest (name, description, rows, columns,
     file) is written as ``manifest_<stamp>`` and returned.
     """
     entries = []
@@ -85,14 +97,11 @@ def export_bundle(
         try:
             df = item.build()
         except AnalysisException:
+            if complete:
+                raise
             continue
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            path = write_snapshot(kept, out_dir, item.name, run_ts, fmt)
-            rows = kept.count()
-        finally:
-            kept.unpersist()
-        entries.append((item.name, item.description, rows, len(df.columns), path))
+        path = write_snapshot(df, out_dir, item.name, run_ts, fmt)
+        entries.append((item.name, item.description, df.count(), len(df.columns), path))
     manifest = spark.createDataFrame(
         entries, "name string, description string, rows bigint, columns int, file string"
     )
@@ -123,14 +132,20 @@ def write_version(df: DataFrame, base_dir: str, version: int) -> str:
     return path
 
 
+def read_version(spark: SparkSession, base_dir: str, version: int, schema: StructType) -> DataFrame:
+    """The dataset as of ``version``: the rows of all parts up to it."""
+    parts = spark.read.schema(StructType([*schema.fields, StructField("version", IntegerType())])).parquet(base_dir)
+    return parts.where(F.col("version") <= version).drop("version")
+
+
 def append_versioned(current: DataFrame, new_rows: DataFrame, base_dir: str, version: int) -> DataFrame:
     """Append ``new_rows`` to ``current`` as a new version and return it.
 
-    The union is written to ``<base_dir>/version=<version>`` and read back
-    from there. Whatever ``current`` was read from is left as it is, so the
-    previous version stays readable and the data being read is never
-    overwritten.
+    Only the new rows are written, to ``<base_dir>/version=<version>``, with
+    the current table's columns and types. Nothing that exists is rewritten,
+    so an append costs as much as its own rows and every earlier version stays
+    readable with :func:`read_version`.
     """
-    spark = current.sparkSession
-    path = write_version(append_rows(current, new_rows), base_dir, version)
-    return spark.read.parquet(path)
+    only_new = append_rows(current.limit(0), new_rows)
+    path = write_version(only_new, base_dir, version)
+    return current.unionByName(current.sparkSession.read.schema(current.schema).parquet(path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffwise.plans.calendar import HOLIDAY_COLUMNS
+from staffwise.sources.exports import CSV_READ_OPTIONS
 
 
 def snake(name: str) -> str:
@@ -25,17 +26,18 @@ def read_csv(
 ) -> DataFrame:
     """A header CSV with snake_case column names.
 
-    Give a schema in production; without one, every column is read as text so
-    nothing is guessed from a sample. ``multiline`` allows quoted line breaks
+    Columns are found by their header, in whatever order the file has them. With
+    a schema, each is cast to its type (NULL where the text doesn't fit) and a
+    missing one fails the read; without one, every column is text, so nothing
+    is guessed from a sample. ``multiline`` allows quoted line breaks
     (some headers carry one) but makes each file a single split.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multiline).csv(path)
+    df = df.toDF(*[snake(c) for c in df.columns])
     if schema is None:
-        df = df.toDF(*[snake(c) for c in df.columns])
-    return df
+        return df
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return df.select(*[F.col(snake(f.name)).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_calendars(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -43,7 +45,9 @@ def read_calendars(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
     Each region's file has its own layout (the number of holiday columns and
     the unnamed spare columns differ); each is conformed to the same columns
-    before the union. Stray text in numeric columns reads as NULL.
+    before the union. Stray text in numeric columns reads as NULL. Some rows hold
+    the first closure day under a spare column; it is the value that looks like
+    one (``MM-dd-yyyy``).
     """
     frames = []
     for region, path in paths.items():
@@ -56,6 +60,10 @@ def read_calendars(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         def whole(c: str):
             return F.col(c).try_cast("int") if c in cols else F.lit(None).cast("int")
 
+        # The named column first, then the spare ones.
+        day = r"^\s*(\d{2}-\d{2}-\d{4})\s*$"
+        closure = sorted((c for c in raw.columns if c == "first_closure_day" or c.startswith("column_")), key=lambda c: (c != "first_closure_day", c))
+        closures = [F.when(F.col(c).rlike(day), F.regexp_extract(c, day, 1)) for c in closure]
         holidays = {f"holiday_{i}": date(f"holiday_{i}") for i in range(1, 6)}
         frames.append(
             raw.select(
@@ -66,9 +74,7 @@ def read_calendars(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
                 *[holidays[c].alias(c) for c in HOLIDAY_COLUMNS],
                 whole("net_working_hours").alias("net_working_hours"),
                 whole("working_days").alias("working_days"),
-                (F.col("first_closure_day") if "first_closure_day" in cols else F.lit(None).cast("string")).alias(
-                    "first_closure_day"
-                ),
+                F.coalesce(*closures, F.lit(None).cast("string")).alias("first_closure_day"),
                 whole("billable_days").alias("billable_days"),
                 whole("total_closures").alias("total_closures"),
             )

@@ -8,15 +8,17 @@ so a stopped job restarts where it left off.
 Exactly once, without a transactional table format: each micro-batch writes
 its output rows to a folder named by its batch id, overwriting that folder,
 so a batch replayed after a failure replaces its own earlier attempt instead
-of adding to it. The totals are then recomputed for the months that batch
-touched only, from all batches' rows, and written with dynamic partition
-overwrite so untouched months are left as they are.
+of adding to it. Those rows are stored by month. The totals are then recomputed
+for the months that batch touched only, reading just these months of all
+batches, and written with dynamic partition overwrite so untouched months are
+left as they are. A batch without rows changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staffwise.functions import leave_category, month_start
 from staffwise.session import new_state_dir
@@ -38,15 +40,24 @@ def _source(spark: SparkSession, source_dir: str, glob: str | None, max_files: i
     return reader.parquet(source_dir)
 
 
+def _write_by_month(rows: DataFrame, batch_dir: str) -> None:
+    """Store a batch's rows by month; months with many rows are split over tasks."""
+    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_dir)
+
+
 def _recompute_months(
-    spark: SparkSession, rows_dir: str, batch_dir: str, totals_dir: str, aggregate
+    spark: SparkSession, rows_dir: str, batch_id: int, schema: StructType, totals_dir: str, aggregate
 ) -> None:
-    touched = spark.read.parquet(batch_dir).select("month").distinct()
-    rows = spark.read.parquet(rows_dir).join(touched, "month", "left_semi")
-    # One file per touched month keeps the totals free of small files.
+    """Renew the totals of the months that a batch touched.
+
+    The touched months are a short list, so only their folders are read.
+    """
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(rows_dir)
+    touched = [r.month for r in stored.where(F.col("batch_id") == batch_id).select("month").distinct().collect()]
+    rows = stored.where(F.col("month").isin(touched))
     (
         aggregate(rows)
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -96,17 +107,21 @@ def refresh_booked_hours(
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch_versions = f"{versions_dir}/batch_id={batch_id}"
+        versions = batch.withColumn("month", month_start("entry_date")).withColumn(
+            "bucket", F.pmod(F.xxhash64("entry_id"), F.lit(LOG_BUCKETS)).cast("int")
+        )
         (
-            batch.withColumn("month", month_start("entry_date"))
-            .withColumn("bucket", F.pmod(F.xxhash64("entry_id"), F.lit(LOG_BUCKETS)))
-            .repartition("bucket")
+            versions.hint("rebalance", "bucket")
             .write.mode("overwrite")
             .partitionBy("bucket")
             .parquet(batch_versions)
         )
-        new = spark.read.parquet(batch_versions)
-        earlier = spark.read.parquet(versions_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
+        new = spark.read.schema(versions.schema).parquet(batch_versions)
+        stored = spark.read.schema(StructType([*versions.schema.fields, StructField("batch_id", LongType())]))
+        earlier = stored.parquet(versions_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
         seen = earlier.join(new.select("bucket", "entry_id"), ["bucket", "entry_id"], "left_semi")
         old = latest_by(seen, ["entry_id"], ["updated_at"])
         n, o = new.alias("n"), old.alias("o")
@@ -124,9 +139,8 @@ def refresh_booked_hours(
 
         replaced = pair.where(F.col("o.updated_at").isNotNull())
         deltas = side(pair, "n", 1).unionByName(side(replaced, "o", -1))
-        batch_deltas = f"{deltas_dir}/batch_id={batch_id}"
-        deltas.write.mode("overwrite").parquet(batch_deltas)
-        _recompute_months(spark, deltas_dir, batch_deltas, totals_dir, aggregate)
+        _write_by_month(deltas, f"{deltas_dir}/batch_id={batch_id}")
+        _recompute_months(spark, deltas_dir, batch_id, deltas.schema, totals_dir, aggregate)
 
     q = (
         current.writeStream.outputMode("update")
@@ -177,11 +191,13 @@ def refresh_leave_totals(
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_dir = f"{rows_dir}/batch_id={batch_id}"
-        batch.withColumn("month", month_start("start_date")).withColumn(
+        if batch.isEmpty():
+            return
+        rows = batch.withColumn("month", month_start("start_date")).withColumn(
             "leave_category", leave_category("leave_type")
-        ).write.mode("overwrite").parquet(batch_dir)
-        _recompute_months(spark, rows_dir, batch_dir, totals_dir, aggregate)
+        )
+        _write_by_month(rows, f"{rows_dir}/batch_id={batch_id}")
+        _recompute_months(spark, rows_dir, batch_id, rows.schema, totals_dir, aggregate)
 
     q = (
         records.writeStream.foreachBatch(apply_batch)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staffwise.plans import calendar, privacy
@@ -17,9 +18,11 @@ from staffwise.sources.exports import (
     export,
     export_bundle,
     read_export,
+    read_version,
     write_snapshot,
+    write_version,
 )
-from staffwise.sources.files import read_calendars
+from staffwise.sources.files import read_calendars, read_csv
 from staffwise.sources.jdbc import SourceConfigError, read_jdbc
 from staffwise.sources.tables import read_table
 from tests.test_streaming import rows
@@ -45,9 +48,7 @@ def test_snapshot_is_stamped_and_never_replaced(spark, scratch):
 
 
 def test_bundle_skips_failed_tables_and_counts_rows(spark, sf_tiny, scratch):
-    items = bundle_items(
-        read_table(spark, sf_tiny, "time_entries"), read_table(spark, sf_tiny, "staff"), read_table(spark, sf_tiny, "org_roster")
-    )
+    items = bundle_items(lambda name: read_table(spark, sf_tiny, name))
     broken = BundleItem("broken", "needs a column that is not there", lambda: spark.range(2).select("missing"))
     manifest = {r.name: r for r in export_bundle(spark, [*items, broken], scratch, RUN).collect()}
     assert set(manifest) == {"staffed_bookings", "leadership_users", "org_units"}
@@ -165,3 +166,49 @@ def test_read_csv_snake_cases_headers_and_keeps_quoted_line_breaks(spark, scratc
     assert df.columns == ["comp_group", "annual_salary_usd", "roles_titles"]
     assert [tuple(r) for r in df.collect()] == [("G1", "$120,000", "Designer, Senior Designer"), ("G2", "TBD", "Analyst")]
     assert snake("Holiday #1") == "holiday_1" and snake("  ") == "column"
+
+
+def test_bundle_leaves_out_tables_with_a_missing_input_unless_it_must_be_complete(spark, sf_tiny, scratch):
+    def table(name):
+        return read_table(spark, sf_tiny if name != "org_roster" else scratch, name)
+
+    manifest = export_bundle(spark, bundle_items(table), os.path.join(scratch, "a"), RUN)
+    assert [r.name for r in manifest.collect()] == ["leadership_users"]
+    with pytest.raises(AnalysisException):
+        export_bundle(spark, bundle_items(table), os.path.join(scratch, "b"), RUN, complete=True)
+
+
+def test_csv_keeps_padding_quotes_tabs_and_empty_text(spark, scratch):
+    texts = ["CONSULTING ", "  left", "tab\t", 'say "hi"', "a,b", "back\\slash", "", None, '"']
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    export(table, os.path.join(scratch, "t"), "csv")
+    assert rows(read_export(spark, os.path.join(scratch, "t"), table.schema)) == rows(table)
+
+
+def test_read_csv_finds_columns_by_header(spark, scratch):
+    for name, text in {"a": "First Name,Last Name,Pay\nAda,Low,3\n", "b": "Pay,Last Name,First Name\n3,Low,Ada\n"}.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(text)
+        got = read_csv(spark, os.path.join(scratch, f"{name}.csv"), "first_name string, last_name string, pay int")
+        assert [tuple(r) for r in got.collect()] == [("Ada", "Low", 3)]
+
+
+def test_calendar_closure_days_are_found_in_spare_columns(spark, scratch):
+    # Made-up rows of a calendar whose later columns moved to the left.
+    path = os.path.join(scratch, "uae.csv")
+    with open(path, "w") as f:
+        f.write("Month,Start Date,End Date,Net Working Hours,Working Days,Column_11,Column_12,First Closure Day\n"
+                "2024-12-01,2024-12-01,2024-12-31,135,20,12-25-2024,235,\n2023-12-01,2023-12-01,2023-12-31,135,20,,,12-24-2023\n")
+    got = {str(r.month): r.first_closure_day for r in read_calendars(spark, {"UAE": path}).collect()}
+    assert got == {"2024-12-01": "12-25-2024", "2023-12-01": "12-24-2023"}
+
+
+def test_appends_write_only_their_rows_and_keep_every_version(spark, scratch):
+    base = os.path.join(scratch, "v")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "seq int, name string")
+    write_version(first, base, 1)
+    second = append_versioned(read_version(spark, base, 1, first.schema), spark.createDataFrame([(3,)], "seq int"), base, 2)
+    assert spark.read.parquet(f"{base}/version=2").count() == 1
+    assert rows(read_version(spark, base, 1, first.schema)) == rows(first)
+    assert rows(read_version(spark, base, 2, first.schema)) == rows(second)
+    assert second.count() == 3

@@ -60,3 +60,18 @@ def test_leave_stream_counts_resent_records_once(spark, sf_small):
     pq.write_table(resent, os.path.join(src, "b2.parquet"))
     refresh_leave_totals(spark, src, state, max_files_per_trigger=1)
     assert_same(leave_totals(spark, state), duck(sf_small), LEAVE_BATCHES_STREAM_SQL)
+
+
+def test_an_empty_file_between_two_good_ones_changes_nothing(spark, sf_tiny):
+    table = pq.read_table(os.path.join(sf_tiny, "time_entries.parquet"))
+    src, state = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="state-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(src, "a.parquet"))
+    refresh_booked_hours(spark, src, state)
+    before = rows(booked_totals(spark, state))
+    pq.write_table(table.slice(0, 0), os.path.join(src, "b.parquet"))
+    refresh_booked_hours(spark, src, state)
+    assert rows(booked_totals(spark, state)) == before
+    pq.write_table(table.slice(half), os.path.join(src, "c.parquet"))
+    refresh_booked_hours(spark, src, state)
+    assert rows(booked_totals(spark, state)) == rows(booked_by_person_month(current_entries(spark.read.parquet(src))))
