@@ -74,10 +74,9 @@ class Block:
         table = table.combine_chunks()
         column = table.column("text").chunk(0) if table.num_rows else pa.array([], pa.string())
         self.data, self.offsets = blocks.column_arrays(column)
-        ids = table.column("doc_id").to_numpy(zero_copy_only=False) if table.num_rows else np.zeros(0)
-        missing = np.asarray(table.column("doc_id").is_null()) if table.num_rows else np.zeros(0, bool)
-        self.missing = missing
-        self.ids = np.where(missing, LATEST, np.nan_to_num(ids, nan=0)).astype(np.int64) if missing.any() else ids.astype(np.int64)
+        ids = table.column("doc_id")
+        self.missing = ids.is_null().to_numpy()
+        self.ids = ids.fill_null(LATEST).to_numpy()
         parts = [self._stretches(a, z) for a, z in blocks.cuts(self.offsets)]
         empty = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
         rank, text, start, count = (np.concatenate(x) for x in zip(empty, *parts, strict=True))
