@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from staffwise.functions import LEADERSHIP_ROLES, month_start, norm_email, week_start
+from staffwise.functions.text import strip_ws
 from staffwise.operators import small_side
 from staffwise.plans.common import (
     EXTRACT_DATE,
@@ -21,6 +23,7 @@ from staffwise.plans.common import (
     leadership_staff,
     roster_by_email,
 )
+from staffwise.session import new_state_dir
 from staffwise.sources.tables import read_table
 
 HOURS = ("incurred_hours", "scheduled_hours", "total_hours")
@@ -371,6 +374,66 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "pay_records"))
 
 
+TRACKED_COLUMNS = ["user_id", "entry_date", "client", "phase_name", "incurred_hours", "scheduled_hours", "total_hours"]
+
+
+def version_history(entries: DataFrame) -> DataFrame:
+    """Every version of every time entry, when it was valid and what it changed.
+
+    An entry has a handful of versions, so ordering them within the entry is cheap.
+    """
+    rows = entries.select("entry_id", "updated_at", *TRACKED_COLUMNS).distinct()
+    order = Window.partitionBy("entry_id").orderBy("updated_at")
+    before = F.lag(F.struct(*TRACKED_COLUMNS)).over(order)
+    rows = rows.withColumns({
+        "version": F.row_number().over(order), "valid_to": F.lead("updated_at").over(order), "_before": before,
+    })
+    changes = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in TRACKED_COLUMNS
+    ]))
+    return rows.select(
+        "entry_id", "version", F.col("updated_at").alias("valid_from"), "valid_to", *TRACKED_COLUMNS,
+        F.when(F.col("version") == 1, F.array().cast("array<string>")).otherwise(changes).alias("changed_columns"),
+    )
+
+
+def time_entries_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: audit trail of the time entries."""
+    return version_history(read_table(spark, data_dir, "time_entries"))
+
+
+def with_faults(entries: DataFrame, staff: DataFrame) -> DataFrame:
+    """The current version of every entry with the list of reasons to reject it."""
+    known = staff.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
+    faults = F.array_compact(F.array(
+        F.when(F.col("_known").isNull(), F.lit("unknown_user")),
+        F.when(F.coalesce(F.length(strip_ws("client")), F.lit(0)) == 0, F.lit("missing_client")),
+        F.when(F.col("incurred_hours").isNull(), F.lit("missing_hours")),
+    ))
+    return current_entries(entries).join(known, "user_id", "left").withColumn("reasons", faults).drop("_known")
+
+
+def time_entries_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write sound entries as a table and the others, with reasons, to quarantine.
+
+    Returns the quarantine table. Fails if the two tables together do not hold
+    every entry exactly once.
+    """
+    out_dir = out_dir or new_state_dir(spark, "validated_entries")
+    entries = read_table(spark, data_dir, "time_entries")
+    checked = with_faults(entries, read_table(spark, data_dir, "staff"))
+    # One pass writes both: the flag becomes the folder.
+    checked.withColumn("rejected", F.size("reasons") > 0).write.partitionBy("rejected").parquet(out_dir)
+    written = spark.read.schema(StructType([*checked.schema.fields, StructField("rejected", BooleanType())])).parquet(out_dir)
+    want = entries.agg(F.count_distinct("entry_id")).first()[0]
+    rows, ids = written.agg(F.count(F.lit(1)), F.count_distinct("entry_id")).first()
+    if not rows == ids == want:
+        raise ValueError(f"{want} entries came in, but {rows} rows of {ids} entries were written")
+    return written.where("rejected").select(
+        "entry_id", "user_id", "entry_date", "client", "incurred_hours", "total_hours", "updated_at", "reasons"
+    )
+
+
 # The same results in DuckDB SQL, for tests.
 
 _CURRENT_SQL = """
@@ -549,3 +612,31 @@ def export_staffed_bookings(spark: SparkSession, data_dir: str, out_dir: str, ru
         BundleItem("leadership_users", "Leadership users with current org units.", lambda: users),
     ]
     return export_bundle(spark, items, out_dir, run_ts, complete=True), coverage
+
+TIME_ENTRIES_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT entry_id, updated_at, user_id, entry_date, client, phase_name, incurred_hours, scheduled_hours, total_hours
+           FROM time_entries),
+w AS (SELECT *, row_number() OVER o AS version, lead(updated_at) OVER o AS valid_to,
+        lag(user_id) OVER o AS b1, lag(entry_date) OVER o AS b2, lag(client) OVER o AS b3, lag(phase_name) OVER o AS b4,
+        lag(incurred_hours) OVER o AS b5, lag(scheduled_hours) OVER o AS b6, lag(total_hours) OVER o AS b7
+      FROM v WINDOW o AS (PARTITION BY entry_id ORDER BY updated_at))
+SELECT entry_id, CAST(version AS INTEGER) AS version, updated_at AS valid_from, valid_to, user_id, entry_date, client, phase_name,
+  incurred_hours, scheduled_hours, total_hours,
+  CASE WHEN version = 1 THEN [] ELSE list_filter([
+    CASE WHEN user_id IS DISTINCT FROM b1 THEN 'user_id' END, CASE WHEN entry_date IS DISTINCT FROM b2 THEN 'entry_date' END,
+    CASE WHEN client IS DISTINCT FROM b3 THEN 'client' END, CASE WHEN phase_name IS DISTINCT FROM b4 THEN 'phase_name' END,
+    CASE WHEN incurred_hours IS DISTINCT FROM b5 THEN 'incurred_hours' END,
+    CASE WHEN scheduled_hours IS DISTINCT FROM b6 THEN 'scheduled_hours' END,
+    CASE WHEN total_hours IS DISTINCT FROM b7 THEN 'total_hours' END], lambda x: x IS NOT NULL) END AS changed_columns
+FROM w
+"""
+
+TIME_ENTRIES_VALIDATION_SQL = """
+WITH cur AS (SELECT DISTINCT * FROM time_entries t
+             WHERE updated_at = (SELECT max(updated_at) FROM time_entries u WHERE u.entry_id = t.entry_id)),
+f AS (SELECT *, list_filter([
+        CASE WHEN user_id NOT IN (SELECT id FROM staff) THEN 'unknown_user' END,
+        CASE WHEN coalesce(regexp_replace(client, '\\s', '', 'g'), '') = '' THEN 'missing_client' END,
+        CASE WHEN incurred_hours IS NULL THEN 'missing_hours' END], lambda x: x IS NOT NULL) AS reasons FROM cur)
+SELECT entry_id, user_id, entry_date, client, incurred_hours, total_hours, updated_at, reasons FROM f WHERE len(reasons) > 0
+"""

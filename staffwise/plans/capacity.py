@@ -184,6 +184,16 @@ def deals_vs_free_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pipeline_coverage_ratio(spark: SparkSession, data_dir: str, hourly_rate: float = 200.0) -> DataFrame:
+    """Job: how much of the free leadership hours the weighted deals would fill."""
+    both = deals_vs_free_capacity(spark, data_dir)
+    deal_hours = F.col("weighted_amount") / hourly_rate
+    return both.select(
+        "region", "month", "free_hours", deal_hours.alias("deal_hours"),
+        F.when(F.col("free_hours") > 0, deal_hours / F.col("free_hours")).alias("coverage_ratio"),
+    )
+
+
 def overview(
     entries: DataFrame,
     staff: DataFrame,
@@ -384,6 +394,13 @@ FROM k LEFT JOIN f USING (region, month) LEFT JOIN d USING (region, month)
 """
 
 
+PIPELINE_COVERAGE_RATIO_SQL = f"""
+SELECT region, month, free_hours, weighted_amount / 200 AS deal_hours,
+  CASE WHEN free_hours > 0 THEN weighted_amount / 200 / free_hours END AS coverage_ratio
+FROM ({DEALS_VS_FREE_CAPACITY_SQL})
+"""
+
+
 def utilization(entries: DataFrame, staff: DataFrame, calendar: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
     """Booked against net working hours per discipline, region and window month.
 

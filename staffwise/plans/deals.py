@@ -7,14 +7,16 @@ over rows where both are present.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_start
+from staffwise.plans.common import as_date
 from staffwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -195,6 +197,37 @@ def deal_win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_open(fitted.model, feats)
 
 
+def forecast_accuracy(changes: DataFrame, first: dt.date | str = "2023-01-01", last: dt.date | str = "2026-06-01") -> DataFrame:
+    """Per month and stage: the deals open on its first day against what became of them.
+
+    A change is a deal's state on every first day after it, up to the next
+    change, so each change is copied into the months it covers and no deal is
+    compared with all months.
+    """
+    order = Window.partitionBy("opportunity_id").orderBy("changed_at", "change_id")
+    until = F.lead("changed_at").over(order)
+    outcome = changes.groupBy("opportunity_id").agg(
+        F.max_by(F.struct("stage", "amount"), F.struct("changed_at", "change_id")).alias("final"))
+    months = F.sequence(as_date(first), as_date(last), F.expr("INTERVAL 1 MONTH"))
+    at = changes.schema["changed_at"].dataType
+    covered = F.filter(months, lambda m: (m.cast(at) > F.col("changed_at")) & (F.col("until").isNull() | (m.cast(at) <= F.col("until"))))
+    states = changes.withColumn("until", until).withColumn("month", F.explode(covered)).where(~F.col("stage").isin(WON, LOST))
+    won, lost = F.col("final.stage") == WON, F.col("final.stage") == LOST
+    weighted_value = F.col("amount").cast("double") * F.col("probability") / 100.0
+    return states.join(outcome, "opportunity_id").groupBy("month", "stage").agg(
+        F.count(F.lit(1)).alias("open_deals"),
+        F.coalesce(F.sum(weighted_value), F.lit(0.0)).alias("weighted_amount"),
+        F.count_if(won).alias("won_deals"),
+        F.count_if(lost).alias("lost_deals"),
+        F.coalesce(F.sum(F.when(won, F.col("final.amount"))), F.lit(0)).cast("decimal(24,2)").alias("won_amount"),
+    )
+
+
+def deal_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: how the weighted pipeline of past months turned out."""
+    return forecast_accuracy(read_table(spark, data_dir, "deal_changes"))
+
+
 # The same results in DuckDB SQL, for tests.
 
 WEIGHTED_DEALS_BY_MONTH_SQL = """
@@ -230,3 +263,16 @@ SELECT g.opportunity_id, schedule_rows, total_amount, first_month, last_month,
   CAST((year(e) * 12 + month(e)) - (year(s) * 12 + month(s)) + 1 - n AS INTEGER) AS gap_months
 FROM g JOIN f ON f.opportunity_id = g.opportunity_id AND f.r = 1
 """
+
+DEAL_FORECAST_ACCURACY_SQL = """
+WITH c AS (SELECT *, lead(changed_at) OVER (PARTITION BY opportunity_id ORDER BY changed_at, change_id) AS until,
+             last_value(stage) OVER w AS final_stage, last_value(amount) OVER w AS final_amount
+           FROM deal_changes
+           WINDOW w AS (PARTITION BY opportunity_id ORDER BY changed_at, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+m AS (SELECT CAST(g AS DATE) AS month FROM generate_series(DATE '2023-01-01', DATE '2026-06-01', INTERVAL 1 MONTH) t(g))
+SELECT month, stage, count(*) AS open_deals, coalesce(sum(CAST(amount AS DOUBLE) * probability / 100.0), 0) AS weighted_amount,
+  count(*) FILTER (WHERE final_stage = 'Closed Won') AS won_deals, count(*) FILTER (WHERE final_stage = 'Closed Lost') AS lost_deals,
+  coalesce(sum(final_amount) FILTER (WHERE final_stage = 'Closed Won'), 0) AS won_amount
+FROM m JOIN c ON c.changed_at < m.month AND (c.until IS NULL OR c.until >= m.month)
+WHERE stage NOT IN ('Closed Won', 'Closed Lost') GROUP BY 1, 2
+"""

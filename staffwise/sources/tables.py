@@ -14,6 +14,7 @@ TABLES = (
     "org_roster",
     "leave_records",
     "deal_schedule",
+    "deal_changes",
     "work_calendar",
 )
 
