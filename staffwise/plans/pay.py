@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import fold, month_start, norm_email
 from staffwise.operators import asof_dates, filter_keys, neighbour_rows, overlapping_pairs, small_side
 from staffwise.operators.ranges import end_or_open
 from staffwise.plans import bands as band_plans
-from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, with_effective_date
+from staffwise.plans.common import BAND_CUTOVER, COHORT_FLOOR, as_date, consulting_cohort, with_effective_date
 from staffwise.session import checkpoint_root
 from staffwise.plans.org import pay_email_probes, rows_before_transition, terminations_by_email, units_at_date
 from staffwise.plans.titles import resolve_titles, title_attributes
@@ -337,6 +337,47 @@ def comp_history_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Records of other people a comparison group needs before a wider one is used.
+LEAST_OTHERS = 5
+# Stands in where nobody else's pay is known at all.
+UNKNOWN_SALARY = 100_000
+
+
+def expected_salaries(pay: DataFrame) -> DataFrame:
+    """What each consulting record would be expected to pay, judged by other people's pay.
+
+    The expectation is the mean salary of other people at the same level and
+    step in the same band period; where too few are known, at the same level and
+    step, then at the same level, then of everybody. A person's own records are
+    taken out of the sums exactly, in decimal arithmetic, so they never
+    influence the result. Group totals are one row per level, step and period.
+    """
+    rows = with_effective_date(consulting_cohort(pay.distinct())).where(F.col("salary") > 0)
+    date = F.col("comp_effective_date")
+    period = F.when(date < as_date("2020-01-01"), 1).when(date < as_date(BAND_CUTOVER), 2).otherwise(3)
+    rows = rows.select(
+        "employee_number", "comp_effective_date", "level", "step", "salary",
+        F.coalesce(fold("level"), F.lit("")).alias("_level"), F.coalesce(fold("step"), F.lit("")).alias("_step"), period.alias("_period"))
+    expected = []
+    for k, keys in enumerate((["_level", "_step", "_period"], ["_level", "_step"], ["_level"], [])):
+        key = F.concat_ws("|", *keys) if keys else F.lit("")
+        totals = rows.groupBy(key.alias(f"_key{k}")).agg(F.sum("salary").alias(f"_sum{k}"), F.count(F.lit(1)).alias(f"_n{k}"))
+        own = Window.partitionBy("employee_number", *keys)
+        rows = rows.withColumns({f"_key{k}": key, f"_own{k}": F.sum("salary").over(own), f"_m{k}": F.count(F.lit(1)).over(own)})
+        rows = rows.join(small_side(totals), f"_key{k}")
+        others = F.col(f"_n{k}") - F.col(f"_m{k}")
+        mean = (F.col(f"_sum{k}") - F.col(f"_own{k}")).cast("double") / others
+        expected.append(F.when(others >= (LEAST_OTHERS if keys else 1), mean))
+    rows = rows.withColumn("expected_salary", F.coalesce(*expected, F.lit(float(UNKNOWN_SALARY))))
+    gap = 100.0 * (F.col("salary").cast("double") - F.col("expected_salary")) / F.col("expected_salary")
+    return rows.select("employee_number", "comp_effective_date", "level", "step", "salary", "expected_salary", gap.alias("gap_pct"))
+
+
+def expected_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: expected against actual salary for every consulting pay record."""
+    return expected_salaries(read_table(spark, data_dir, "pay_records"))
+
+
 # The same results in DuckDB SQL, for tests.
 
 SALARY_CHANGE_EVENTS_SQL = """

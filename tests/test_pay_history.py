@@ -87,3 +87,22 @@ def test_hour_quantiles_are_within_one_percent_of_their_rank(spark, sf_small):
         for share, got in ((0.5, r.p50), (0.9, r.p90)):
             below, upto = sum(v < got - 1e-9 for v in mine), sum(v <= got + 1e-9 for v in mine)
             assert below <= (share + 0.01) * len(mine) + 1 and upto >= (share - 0.01) * len(mine) - 1
+
+
+def test_expected_salaries_are_close_and_never_use_the_persons_own(spark, sf_small):
+    from staffwise.sources.tables import read_table
+
+    records = read_table(spark, sf_small, "pay_records")
+    got = pay.expected_salaries(records)
+    rows = got.collect()
+    gaps = sorted(abs(r.gap_pct) for r in rows)
+    assert gaps[len(gaps) // 2] <= 6 and all(r.expected_salary > 0 for r in rows)
+    someone = rows[0].employee_number
+    raised = records.withColumn("salary", F.when(F.col("employee_number") == someone, F.col("salary") * 3 + 1).otherwise(F.col("salary")).cast("decimal(12,2)"))
+
+    def expected(table):
+        return sorted((str(r.comp_effective_date), r.level, r.step, r.expected_salary) for r in table.where(F.col("employee_number") == someone).collect())
+
+    assert expected(pay.expected_salaries(raised)) == expected(got)
+    alone = spark.createDataFrame([pay_row("ONE"), pay_row("ONE")], PAY_SCHEMA)
+    assert [r.expected_salary for r in pay.expected_salaries(alone).collect()] == [pay.UNKNOWN_SALARY]
