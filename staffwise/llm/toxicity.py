@@ -34,8 +34,12 @@ BEGINNINGS = (4, 6, 8)
 NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
-def block_features(b: blocks.TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, feature number) pairs of a block, in text order."""
+def block_features(b: blocks.TextBlock, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text number, feature number) pairs of a block, in text order.
+
+    ``wanted`` says per feature number whether it matters; the others are left
+    out before the pairs are sorted.
+    """
     words, texts = b.words(), b.text_of_words()
     prints, owners = [words], [texts]
     lengths = b.word_ends - b.word_starts
@@ -49,7 +53,11 @@ def block_features(b: blocks.TextBlock) -> tuple[np.ndarray, np.ndarray]:
         prints.append(blocks.scramble(first[same] * np.uint64(3) + second[same] + np.uint64(salt)))
         owners.append(texts[:-gap][same])
     number = blocks.scramble(np.concatenate(prints)) >> np.uint64(64 - BITS)
-    pairs = np.unique((np.concatenate(owners).astype(np.uint64) << np.uint64(BITS)) | number)
+    owner = np.concatenate(owners).astype(np.uint64)
+    if wanted is not None:
+        used = wanted[number.astype(np.int64)]
+        owner, number = owner[used], number[used]
+    pairs = np.unique((owner << np.uint64(BITS)) | number)
     return (pairs >> np.uint64(BITS)).astype(np.int64), (pairs & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
@@ -126,13 +134,12 @@ def score_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = np.zeros(1 << BITS, np.float32)
         dense[places] = weights
+        wanted = dense != 0
         for batch in batches:
             out = [np.zeros(0)]
             for b in blocks.text_blocks(batch.column("text"), separators=NOT_ALPHANUMERIC, lower=True):
-                texts, features = block_features(b)
-                w = dense[features]
-                used = np.flatnonzero(w)
-                total = np.bincount(texts[used], weights=w[used], minlength=b.n) + bias
+                texts, features = block_features(b, wanted)
+                total = np.bincount(texts, weights=dense[features], minlength=b.n) + bias
                 out.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(out))], names=["doc_id", "score"])
 
