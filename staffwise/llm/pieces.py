@@ -75,6 +75,10 @@ class Codec:
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.output = np.frombuffer(b"".join(vocabulary.outputs), np.uint8)
 
+    def forget(self) -> None:
+        """Drop remembered words and pairs, so an idle worker holds little memory."""
+        self.words, self.older_words, self.fits_after = {}, {}, {}
+
     def _word_pattern(self) -> re.Pattern:
         """Cuts texts where no piece can reach across."""
         if any(SPACE in p.lstrip(SPACE) for p in self.vocabulary.pieces):
@@ -196,7 +200,7 @@ _codecs: dict[str, Codec] = {}
 
 
 def codec_of(name: str, vocabulary: Vocabulary) -> Codec:
-    """The worker's codec for a vocabulary; it keeps its words from task to task."""
+    """The worker's codec for a vocabulary, built once and kept from task to task."""
     if name not in _codecs:
         _codecs.clear()
         _codecs[name] = Codec(vocabulary)
@@ -231,6 +235,7 @@ def encode_documents(docs: DataFrame, model_file: str, keep_text: bool = True) -
             columns += [pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())] if keep_text else []
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
             yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
+        codec.forget()
 
     return id_and_text(docs).mapInArrow(encoded, schema)
 
