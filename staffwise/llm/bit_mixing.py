@@ -76,13 +76,14 @@ def bits(spelled: np.ndarray, hashes: list[np.ndarray]) -> Iterator[tuple[int, n
 
 def count_bits(lengths: np.ndarray, data: np.ndarray, counts: np.ndarray) -> None:
     """Add every token once to ``counts`` (predictors, 2, slots): all bits, and ones."""
+    one = counts.dtype.type(1)  # adding another type is many times slower
     for _, spelled, sizes in token_chunks(lengths, data):
         hashes, _ = contexts(spelled, sizes)
         for _, bit, slots in bits(spelled, hashes):
             ones = bit.astype(bool)
             for table, at in zip(counts, slots, strict=True):
-                np.add.at(table[0], at, 1)
-                np.add.at(table[1], at[ones], 1)
+                np.add.at(table[0], at, one)
+                np.add.at(table[1], at[ones], one)
 
 
 def log_odds(ones: np.ndarray, total: np.ndarray) -> np.ndarray:

@@ -1,14 +1,15 @@
 """Language-model scores by online logistic context mixing.
 
-Two estimates of a token's probability are mixed: its discounted share of all
-training tokens, and the product of its bits' probabilities from hashed-context predictors
-(``bit_mixing``). The contexts stay inside the token, so every distinct token of
-the corpus is scored once and documents add up the scores of their tokens.
+Running text is predicted token by token. Hashed contexts of up to two preceding
+words give the probability of the token's class (``word_mixing``), and exact counts
+its share of the class. What the counts give up goes to spelling: the product of the
+token's bits' probabilities from predictors that see its earlier bytes (``bit_mixing``).
+Spelling doesn't depend on other words, so it is learned and scored once per distinct token.
 
 The corpus is only ever summarised by aggregation. Token counts are exact and grow
-with the corpus; tables and weights of the bit predictors have a fixed size. Each
-task learns weights online over its share of the training tokens, and their mean,
-weighted by the bits seen, is used. Documents in a block ask for each distinct
+with the corpus; tables and weights of the predictors have a fixed size. Each
+task learns weights online over its share of the training text, and their mean,
+weighted by what each has seen, is used. Documents in a block ask for each distinct
 token once, so frequent tokens cause no large group.
 
 Defined results: a null or empty text is a single end token; repeated rows are
@@ -25,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.llm import blocks
+from staffwise.llm import blocks, word_mixing
 from staffwise.llm.bit_mixing import LEVELS, ORDERS, PLACES, SLOTS, Mixer, count_bits, log_odds
 from staffwise.llm.frames import documents, id_remainder, written
 from staffwise.llm.repeats import BLOCK, pack, unpack
+from staffwise.llm.word_mixing import CLASSES, CONTEXTS, WordMixer
 
 #: Pieces in which each predictor's table travels.
 SLICES = 8
@@ -57,6 +59,12 @@ class Tokens:
         self.starts = np.concatenate([*starts, np.zeros(n, np.int64)])
         self.ends = np.concatenate([*ends, np.zeros(n, np.int64)])
 
+    def running(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions in reading order, and the class and preceding words of the token at each."""
+        order = np.argsort(self.texts, kind="stable")
+        prints = self.prints[order]
+        return order, word_mixing.classes(prints), word_mixing.preceding(prints, self.texts[order])
+
     def spelled(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and joined bytes of the tokens ``at``."""
         lengths = self.ends[at] - self.starts[at]
@@ -192,17 +200,79 @@ def fit_mixer(types: DataFrame) -> tuple[Mixer, np.ndarray]:
     return Mixer((values[:n] / sums[0].seen).reshape(-1, len(ORDERS)), values[n:].reshape(2, -1, LEVELS)), tables
 
 
+def _running_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes and preceding words of all tokens, part by part."""
+    for batch in batches:
+        data, offsets = blocks.column_arrays(batch.column("text"))
+        for a, z in _parts(offsets):
+            yield Tokens(data[offsets[a]: offsets[z]], offsets[a: z + 1] - offsets[a]).running()[1:]
+
+
+def _count_running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((CONTEXTS, 2, word_mixing.SLOTS), np.int32)
+    for codes, before in _running_text(batches):
+        word_mixing.count_words(codes, before, counts)
+    if counts.any():
+        pieces = counts.reshape(CONTEXTS * 2 * SLICES, -1)
+        yield _rows([(i, pack(p.astype(np.uint64))) for i, p in enumerate(pieces)], _schema("piece int, counts binary"))
+
+
+def _fit_running(pairs: np.ndarray):
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, seen = WordMixer(), 0
+        for codes, before in _running_text(batches):
+            seen += mixer.learn(codes, before, pairs)
+        if seen:
+            yield _rows([(i, float(v), seen) for i, v in enumerate(mixer.weights.ravel() * seen)], _schema("place int, value double, seen long"))
+    return fit
+
+
+def fit_word_mixer(texts: DataFrame) -> tuple[WordMixer, np.ndarray]:
+    """Count what follows which words in all training text, then learn the mixing weights."""
+    pieces = texts.mapInArrow(_count_running, "piece int, counts binary").repartition("piece").mapInArrow(_add_tables, "piece int, counts binary")
+    counts = np.zeros((CONTEXTS * 2 * SLICES, word_mixing.SLOTS // SLICES), np.float32)
+    for row in pieces.toLocalIterator():
+        counts[row.piece] = unpack(bytes(row.counts))
+    counts = counts.reshape(CONTEXTS, 2, -1)
+    fitted = texts.mapInArrow(_fit_running(word_mixing.paired(counts)), "place int, value double, seen long")
+    sums = {r.place: r.value / r.seen for r in fitted.groupBy("place").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")).collect()}
+    weights = np.array([sums[i] for i in range(len(sums))]).reshape(-1, CONTEXTS) if sums else None
+    return WordMixer(weights), word_mixing.predictions(counts)
+
+
+def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((2, CLASSES), np.int64)
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts = unpack(row["counts"]).astype(np.int64)
+            codes = word_mixing.classes(np.cumsum(unpack(row["prints"]), dtype=np.uint64))
+            sums[0] += np.bincount(codes, counts, minlength=CLASSES).astype(np.int64)
+            sums[1] += np.bincount(codes[counts > 0], minlength=CLASSES)
+    yield _rows([(i, pack(s.astype(np.uint64))) for i, s in enumerate(sums)], _schema("piece int, counts binary"))
+
+
+def class_sizes(types: DataFrame) -> np.ndarray:
+    """Training tokens and distinct training tokens of every class."""
+    pieces = types.select("prints", "counts").mapInArrow(_count_classes, "piece int, counts binary")
+    sizes = np.zeros((2, CLASSES))
+    for row in pieces.repartition("piece").mapInArrow(_add_tables, "piece int, counts binary").collect():
+        sizes[row.piece] = unpack(bytes(row.counts))
+    return sizes
+
+
 SCORED = "bucket long, prints binary, counts binary, scores binary, fits array<double>"
 
 
-def mixture(counts: np.ndarray, log10_chances: np.ndarray, discount: float, total: int, types: int) -> np.ndarray:
+def mixture(counts: np.ndarray, log10_chances: np.ndarray, discount: float, total: int, types: int,
+            lift: np.ndarray | float = 1.0) -> np.ndarray:
     """log10 of the probability that counts and bit predictors give a token together.
 
     Each of ``types`` tokens gives up ``discount`` of its count, and the
-    predictors share out what that frees.
+    predictors share out what that frees. ``lift`` is how much likelier the
+    preceding words make the token's class than it is in all training text.
     """
     free = discount * types / total if total else 1.0
-    own = np.maximum(0, counts - discount) / max(1, total)
+    own = lift * np.maximum(0, counts - discount) / max(1, total)
     mixed = np.log10(np.maximum(own + free * 10**log10_chances, 1e-300))
     return np.maximum(mixed, log10_chances + np.log10(free))  # a very long token's chance may be too small for a float
 
@@ -271,7 +341,9 @@ def adapted(texts: np.ndarray, tokens: np.ndarray, log10_chances: np.ndarray) ->
 RESULT = "doc_id long, n_tokens long, n_known long, n_bytes long, base_score double, score double"
 
 
-def _score_documents(buckets: int, total: int, types: int, discount: float):
+def _score_documents(buckets: int, total: int, types: int, discount: float, sizes: np.ndarray, words: WordMixer, known: np.ndarray):
+    held = np.maximum(sizes[0] - discount * sizes[1], 1e-9)  # what each class keeps of its counts
+
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _schema(RESULT).empty_table()
@@ -285,8 +357,10 @@ def _score_documents(buckets: int, total: int, types: int, discount: float):
             counts[some] = unpack(rows[k]["counts"])
             scores[some] = np.frombuffer(rows[k]["scores"], "<f4")
         base = np.log10((counts + 0.5) / (total + 0.5 * (types + 1)))
-        mixed = mixture(counts, scores, discount, total, types)
-        own = adapted(t.texts, back, mixed[back])
+        order, codes, before = t.running()
+        lift = np.empty(len(order))
+        lift[order] = 10 ** words.log10_chances(codes, before, known) * (total - discount * types) / held[codes]
+        own = adapted(t.texts, back, mixture(counts[back], scores[back], discount, total, types, lift))
         n = table.num_rows
         return pa.table([
             table.column("doc_id"), np.bincount(t.texts, minlength=n), np.bincount(t.texts, counts[back] > 0, minlength=n).astype(np.int64),
@@ -307,10 +381,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     scored = written(types.mapInArrow(_score_types(*fit_mixer(types), total, distinct), SCORED), "token_scores")
     fits = scored.select(F.posexplode("fits").alias("place", "fit")).groupBy("place").agg(F.sum("fit").alias("fit")).collect()
     discount = float(DISCOUNTS[max(fits, key=lambda r: (r.fit, r.place)).place]) if total else 1.0
+    context = fit_word_mixer(texts.where("train").select("text"))
     texts = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("block"))
     asked = texts.groupBy("block").applyInArrow(_ask_tokens(n), "bucket long, block long, prints binary")
     answers = asked.groupBy("bucket").cogroup(scored.drop("fits").groupBy("bucket")).applyInArrow(_answer, ANSWERS)
-    result = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score_documents(n, total, distinct, discount), RESULT)
+    result = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score_documents(n, total, distinct, discount, class_sizes(types), *context), RESULT)
     bits = -F.col("score") * float(np.log2(10)) / F.greatest(F.lit(1), F.col("n_bytes"))
     return result.withColumn("train_tokens", F.lit(total).cast("long")).withColumn("bits_per_byte", bits)
 

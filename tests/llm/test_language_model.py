@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staffwise.llm import language_model
+from staffwise.llm import language_model, word_mixing
 from staffwise.llm.bit_mixing import ORDERS, SLOTS, Mixer, count_bits, log_odds
-from tests.llm.texts import SCHEMA, WORD, documents, lower, odd_texts
+from tests.llm.texts import SCHEMA, WORD, documents, lower, odd_texts, prose
 
 
 @pytest.mark.parametrize("block", [5_000, 8 << 20])
@@ -48,3 +48,36 @@ def test_no_training_text_and_no_rows(spark):
     got = language_model.score_texts(documents(spark, ["some text", None]), F.lit(False)).collect()
     assert [(r.n_known, r.train_tokens) for r in got] == [(0, 0)] * 2 and all(r.score < 0 for r in got)
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def test_word_order_counts_and_chances_after_any_words_add_up(spark):
+    # Made-up language in which every word allows only a few next words.
+    rng = random.Random(4)
+    words = [prose(rng, 1).strip(" .,\n") + str(i) for i in range(200)]
+    following = {w: rng.sample(words, 3) for w in words}
+
+    def running(n):
+        text = [rng.choice(words)]
+        while len(text) < n:
+            text.append(rng.choice(following[text[-1]]))
+        return text
+
+    held_out = [running(100) for _ in range(10)]
+    texts = [" ".join(t) for t in held_out] + [" ".join(rng.sample(t, len(t))) for t in held_out] + [" ".join(running(200)) for _ in range(200)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 20).collect()}
+    # In order, a word has 3 likely successors instead of 200: at least one decimal digit a word.
+    assert all(got[i] > got[i + 10] + 100 for i in range(10))
+
+
+def test_class_chances_after_given_words_add_up():
+    rng = np.random.default_rng(2)
+    prints = rng.integers(0, 1 << 63, 300, np.uint64)[rng.integers(0, 300, 20_000)] * np.uint64(2)
+    codes, before = word_mixing.classes(prints), word_mixing.preceding(prints, np.arange(20_000) // 100)
+    counts = np.zeros((word_mixing.CONTEXTS, 2, word_mixing.SLOTS), np.int32)
+    word_mixing.count_words(codes, before, counts)
+    mixer = word_mixing.WordMixer()
+    mixer.learn(codes, before, word_mixing.paired(counts))
+    every = np.arange(word_mixing.CLASSES)
+    same = np.repeat(before[:, 50:51], len(every), 1)
+    chances = mixer.log10_chances(every, same, word_mixing.predictions(counts))
+    assert (10**chances).sum() == pytest.approx(1, abs=1e-4)
