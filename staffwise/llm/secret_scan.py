@@ -1,13 +1,14 @@
 """Secret scans with corpus-wide ownership frequency.
 
 Patterns find candidate credentials in every text. Their hashes are then counted
-over the corpus by distinct documents and distinct owners (the ``source``
-column): a value copied by many owners is an example from some manual, a value
-that only one owner has looks live. Broad candidates, long tokens that mix digits
-and letters of both cases, count as secrets only if they look live.
+over the corpus by distinct owners (the ``source`` column): a value that many
+owners use in texts of their own is an example from some manual, any other looks
+live, however often its owner repeats it. Copies of one text count as one owner's.
+Broad candidates, long tokens that mix digits and letters of both cases, count as
+secrets only if they look live.
 
 Everything is SQL expressions and aggregations; only hashes of values are ever
-stored. Distinct owners are counted in two steps, so an example that a third of
+stored. Distinct owners are counted in steps, so an example that a third of
 all documents repeat is reduced before it is shuffled.
 
 Defined results: null and empty texts have no spans; a null source is an owner of
@@ -38,9 +39,8 @@ HINTS = {
 }
 #: The base kinds always stay; the rest must look live.
 BASE = 3
-#: Owners and documents up to which a value looks like its owner's own.
-LIVE_OWNERS = 1
-LIVE_DOCUMENTS = 5
+#: Owners from which on a value is an example; with fewer it looks live.
+EXAMPLE_OWNERS = 3
 SPAN = "struct<first:int,kind:int,last:int,value:bigint>"
 
 
@@ -80,11 +80,10 @@ def scan_texts(docs: DataFrame) -> DataFrame:
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """Per value hash, the number of distinct owners and documents that hold it."""
-    held = found.select("doc_id", "owner", F.explode("spans.value").alias("value"))
-    by_document = held.groupBy("value", "owner", "doc_id").agg(F.lit(1).alias("one"))
-    by_owner = by_document.groupBy("value", "owner").agg(F.count("one").alias("documents"))
-    return by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
+    """Per value hash, the number of distinct owners; a text that several have is the first one's."""
+    held = found.select("text_hash", "owner", F.explode("spans.value").alias("value"))
+    by_text = held.groupBy("value", "text_hash").agg(F.min("owner").alias("owner"))
+    return by_text.select("value", "owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Each span is a struct of start, kind, end (exclusive) and value hash.
     """
     found = written(scan_texts(docs), "secret_spans")
-    live = value_owners(found).where((F.col("owners") <= LIVE_OWNERS) & (F.col("documents") <= LIVE_DOCUMENTS))
+    live = value_owners(found).where(F.col("owners") < EXAMPLE_OWNERS)
     held = found.where(F.size("spans") > 0).select("doc_id", "text_hash", F.explode("spans").alias("span"))
     held = held.join(live.select("value"), held["span.value"] == live["value"])
     live_spans = held.groupBy(F.col("doc_id").alias("live_id"), F.col("text_hash").alias("live_hash")).agg(
