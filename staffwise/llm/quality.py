@@ -9,8 +9,8 @@ summed by many tasks and nothing is sampled.
 
 Defined results: a null or empty text has no words and fails the base rule; a
 null language or source forms its own group; repeated rows are judged alike; a
-group with too few documents is judged with all other small groups together,
-and if those are too few as well, the base rule alone decides.
+group with too few documents that pass the base rule is judged with all other
+such groups together, and if those are too few as well, the base rule alone decides.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ UPPER = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_punctuation"]
 
-#: Documents a group needs for an estimate of its own.
+#: Documents passing the base rule that a group needs for an estimate of its own.
 MIN_GROUP = 200
 CONCENTRATION_STEPS = 3
 #: Square of the largest distance kept. For normal data with these six
@@ -163,7 +163,7 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     own = F.to_json(F.struct(F.coalesce("lang", F.lit("")).alias("l"), F.coalesce("source", F.lit("")).alias("s"),
                              F.isnull("lang").alias("nl"), F.isnull("source").alias("ns")))
     rows = rows.withColumn("own_group", own)
-    sizes = rows.groupBy("own_group").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = rows.groupBy("own_group").agg(F.count_if(~F.col("base_failed")).alias("rows"))
     groups = sizes.select("own_group", F.when(F.col("rows") >= MIN_GROUP, F.col("own_group")).otherwise("").alias("group"))
     rows = rows.join(groups, "own_group").drop("own_group")
     judged = rows.where(~F.col("base_failed"))

@@ -42,3 +42,14 @@ def test_outliers_go_and_clean_documents_stay(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert quality.quality_verdicts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_group_with_many_failing_documents_is_judged_with_the_small_groups(spark):
+    rng = random.Random(5)
+    clean = [prose(rng, rng.randint(40, 300)) for _ in range(240)]
+    junk = [re.sub(r"(\w+)", r"\1###%%%", prose(rng, 80)) for _ in range(10)]
+    failing = ["too short"] * 100
+    # The second source has 250 documents, of which 100 fail the base rule.
+    docs = documents(spark, clean + junk + failing, sources=["other"] * 100 + ["one"] * 250)
+    got = {r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()}
+    assert got == set(range(240))
