@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import month_start
 from staffwise.plans.common import as_date
+from staffwise.session import stored
 from staffwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -228,6 +229,99 @@ def deal_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_accuracy(read_table(spark, data_dir, "deal_changes"))
 
 
+#: Deals that a feature value must have seen before its own win rate outweighs the general one.
+PRIOR_DEALS = 8.0
+
+
+def states_at(changes: DataFrame, days: Column) -> DataFrame:
+    """Every deal's state at the start of each of ``days`` (an array of dates), as ``day``.
+
+    The state is the latest change before that day. A change sent again under another
+    id counts once. Each change is copied to the days on which it was the latest, so no
+    deal is compared with all days, and nothing later than a day shapes its row.
+    """
+    once = changes.groupBy("opportunity_id", "changed_at", "stage", "probability", "amount").agg(F.max("change_id").alias("change_id"))
+    order = Window.partitionBy("opportunity_id").orderBy("changed_at", "change_id")
+    at = changes.schema["changed_at"].dataType
+    rows = once.withColumn("until", F.lead("changed_at").over(order)).withColumn("steps", F.row_number().over(order))
+    covered = F.filter(days, lambda d: (d.cast(at) > F.col("changed_at")) & (F.col("until").isNull() | (d.cast(at) <= F.col("until"))))
+    return rows.withColumn("day", F.explode(covered)).drop("until", "change_id")
+
+
+def _evidence(states: DataFrame) -> DataFrame:
+    """Each state's features as rows (feature, value); the first is the stated probability."""
+    value = {
+        "probability": F.coalesce(F.round(F.col("probability") / 10).cast("int").cast("string"), F.lit("?")),
+        "stage": F.col("stage"), "region": F.coalesce("region", F.lit("?")),
+        "steps": F.least("steps", F.lit(8)).cast("string"),
+    }
+    features = F.array(*[F.struct(F.lit(k).alias("feature"), v.alias("value")) for k, v in value.items()])
+    return states.select("*", F.explode(features).alias("_f")).select("*", "_f.feature", "_f.value").drop("_f")
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
+
+
+def win_backtest(changes: DataFrame, deals: DataFrame, first: dt.date | str = "2024-01-01", last: dt.date | str = "2026-04-01",
+                 history_from: dt.date | str = "2022-01-01") -> DataFrame:
+    """Score the deals open at each quarter's start with what was known then.
+
+    For each cutoff the model learns from earlier quarters: how deals that were open
+    then, and had closed by the cutoff, turned out per stated probability, stage, region
+    and number of steps taken. The evidence adds up as log-odds, each rate drawn towards
+    the general one while few deals support it. Where little has closed yet, the stated
+    probability speaks for itself. ``won`` is what became of the deal later.
+    """
+    regions = deals.where(F.col("region").isNotNull()).groupBy("opportunity_id").agg(F.min("region").alias("region"))
+    quarters = F.sequence(as_date(history_from), as_date(last), F.expr("INTERVAL 3 MONTH"))
+    states = states_at(changes, quarters).join(regions, "opportunity_id", "left")
+    closed = F.col("stage").isin(WON, LOST)
+    still_open = states.where(~closed)
+    known = states.where(closed & (F.col("day") >= as_date(first))).select(
+        "opportunity_id", F.col("day").alias("cutoff"), (F.col("stage") == WON).cast("double").alias("won"))
+    lessons = _evidence(still_open).join(known, "opportunity_id").where(F.col("day") < F.col("cutoff"))
+    rates = lessons.groupBy("cutoff", "feature", "value").agg(F.sum("won").alias("wins"), F.count(F.lit(1)).alias("seen"))
+    general = rates.where(F.col("feature") == "stage").groupBy("cutoff").agg(
+        ((F.sum("wins") + PRIOR_DEALS / 2) / (F.sum("seen") + PRIOR_DEALS)).alias("general"))
+    asked = _evidence(still_open.where(F.col("day") >= as_date(first))).withColumnRenamed("day", "cutoff")
+    asked = asked.join(rates, ["cutoff", "feature", "value"], "left").join(general, "cutoff", "left")
+    general_rate = F.coalesce("general", F.lit(0.5))
+    stated = F.least(F.greatest(F.col("probability") / 100, F.lit(0.02)), F.lit(0.98))
+    prior = F.when(F.col("feature") == "probability", F.coalesce(stated, general_rate)).otherwise(general_rate)
+    rate = (F.coalesce("wins", F.lit(0.0)) + PRIOR_DEALS * prior) / (F.coalesce("seen", F.lit(0)) + PRIOR_DEALS)
+    odds = F.sum(_log_odds(rate) - _log_odds(general_rate)) + F.first(_log_odds(general_rate))
+    scores = asked.groupBy("cutoff", "opportunity_id").agg(F.first("stage").alias("stage_then"), F.round(1 / (1 + F.exp(-odds)), 10).alias("win_probability"))
+    final = changes.groupBy("opportunity_id").agg(F.max_by("stage", F.struct("changed_at", "change_id")).alias("final"))
+    won = F.when(F.col("final") == WON, True).when(F.col("final") == LOST, False)
+    return scores.join(final, "opportunity_id").select("cutoff", "opportunity_id", "stage_then", "win_probability", won.alias("won"))
+
+
+def ranking_quality(scores: DataFrame) -> DataFrame:
+    """Area under the ROC curve per cutoff, over deals whose outcome is known, and over all (NULL cutoff).
+
+    Scores are compared to four decimals, so one row per distinct score is enough.
+    """
+    per_cutoff = scores.where(F.col("won").isNotNull()).groupBy("cutoff", F.round("win_probability", 4).alias("score")).agg(
+        F.count_if("won").alias("won"), F.count_if(~F.col("won")).alias("lost"))
+    overall = per_cutoff.groupBy("score").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
+    rows = per_cutoff.unionByName(overall.withColumn("cutoff", F.lit(None).cast("date")))
+    below = Window.partitionBy("cutoff").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("lost_below", F.coalesce(F.sum("lost").over(below), F.lit(0)))
+    pairs = F.sum("won") * F.sum("lost")
+    return rows.groupBy("cutoff").agg(
+        F.sum("won").alias("won"), F.sum("lost").alias("lost"),
+        F.when(pairs > 0, F.sum(F.col("won") * (F.col("lost_below") + F.col("lost") / 2)) / pairs).alias("auc"))
+
+
+def deal_win_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: how well past quarters' open deals could have been told apart; logs the quality per cutoff."""
+    scores = stored(win_backtest(read_table(spark, data_dir, "deal_changes"), read_table(spark, data_dir, "deal_schedule")), "deal_win_backtest")
+    for r in ranking_quality(scores).orderBy("cutoff").collect():
+        log.info("deals open on %s: %d won, %d lost, area under the curve %s", r.cutoff or "any cutoff", r.won, r.lost, r.auc)
+    return scores
+
+
 # The same results in DuckDB SQL, for tests.
 
 WEIGHTED_DEALS_BY_MONTH_SQL = """

@@ -122,11 +122,13 @@ def leave_staff_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def by_staff_month(leave: DataFrame, staff: DataFrame, today: dt.date | str = EXTRACT_DATE) -> DataFrame:
     """Leave days and categories per resolved staff id and month of today's window.
 
-    A record counts in full in every month it touches. Records that belong to no
-    single person are left out; ``resolve_staff`` lists them.
+    A record counts in full in every month it touches; one that ends before it starts
+    touches none. Records that belong to no single person are left out; ``resolve_staff``
+    lists them.
     """
     who = resolve_staff(leave, staff).where(F.col("staff_id").isNotNull())
-    rows = leave.where(is_actual(leave)).withColumn("leave_category", leave_category("leave_type"))
+    inverted = F.coalesce(F.col("departure_date") < F.col("start_date"), F.lit(False))
+    rows = leave.where(is_actual(leave) & ~inverted).withColumn("leave_category", leave_category("leave_type"))
     rows = spread(rows.select("seq", "leave_category", "start_date", "departure_date", "used", "scheduled").join(who, "seq"),
                   month_start(as_date(today)))
     by_category = rows.groupBy("staff_id", "month", "leave_category").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "staffwise") -> SparkSession:
@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stateful job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table under the checkpoint root and read back.
+
+    Jobs that go over a result several times pay for it once, and a lost executor
+    costs them a re-read.
+    """
+    path = new_state_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffwise.plans import capacity, leave
 from tests.oracle import assert_same, duck
@@ -40,6 +41,13 @@ def test_leave_days_are_neither_doubled_nor_lost(tables):
     assert got == {1: 2.0, 2: 4.0, 3: 3.0, 4: 6.0}
 
 
+def test_leave_that_ends_before_it_starts_keeps_nobody_away(tables):
+    staff, records = tables
+    records = records.withColumn("departure_date", F.date_sub("start_date", 3))
+    assert leave.by_staff_month(records, staff).collect() == []
+    assert leave.coverage_alerts(records, staff).collect() == []
+
+
 @pytest.mark.parametrize("job,sql", [
     (leave.leave_staff_resolution, leave.LEAVE_STAFF_RESOLUTION_SQL), (leave.leave_coverage_alerts, leave.LEAVE_COVERAGE_ALERTS_SQL),
 ], ids=["resolution", "coverage"])
