@@ -5,30 +5,30 @@ Both jobs read a folder of Parquet files as a stream and run each time with
 Their progress and operator state live in a checkpoint under the state root,
 so a stopped job restarts where it left off.
 
-Exactly once, without a transactional table format: each micro-batch writes
-its output rows to a folder named by its batch id, overwriting that folder,
-so a batch replayed after a failure replaces its own earlier attempt instead
-of adding to it. Those rows are stored by month. The totals are then recomputed
-for the months that batch touched only, reading just these months of all
-batches, and written with dynamic partition overwrite so untouched months are
-left as they are. A batch without rows changes nothing.
+Exactly once, without a transactional table format: each micro-batch appends
+what it changed to a log under its batch id, so a batch replayed after a failure
+replaces its own earlier attempt instead of adding to it. The totals are then
+renewed for the months that batch touched only, as sums over the log, and
+written with dynamic partition overwrite so untouched months are left as they
+are. The log merges its runs in levels, which keeps the cost of a batch level
+however many came before. A batch without rows changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from staffwise.functions import leave_category, month_start
+from staffwise.operators import latest_by
 from staffwise.session import new_state_dir
+from staffwise.streaming.log import BatchLog
 
 HOURS = ("incurred_hours", "scheduled_hours", "total_hours")
-ENTRY_COLUMNS = ("user_id", "entry_date", "client", "phase_name", *HOURS, "updated_at")
-LOG_BUCKETS = 64
+ENTRY_COLUMNS = ("user_id", "entry_date", *HOURS, "updated_at")
 
 
-def _source(spark: SparkSession, source_dir: str, glob: str | None, max_files: int | None):
+def source_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files: int | None):
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema if glob else spark.read.parquet(
         source_dir
     ).schema
@@ -40,23 +40,19 @@ def _source(spark: SparkSession, source_dir: str, glob: str | None, max_files: i
     return reader.parquet(source_dir)
 
 
-def _write_by_month(rows: DataFrame, batch_dir: str) -> None:
-    """Store a batch's rows by month; months with many rows are split over tasks."""
-    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_dir)
+def _renew_months(changes: BatchLog, batch_id: int, rows: DataFrame, totals_dir: str) -> None:
+    """Append a batch's changes and renew the totals of the months they touch.
 
-
-def _recompute_months(
-    spark: SparkSession, rows_dir: str, batch_id: int, schema: StructType, totals_dir: str, aggregate
-) -> None:
-    """Renew the totals of the months that a batch touched.
-
-    The touched months are a short list, so only their folders are read.
+    The touched months are a short list, so the log is read for these only.
     """
-    stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(rows_dir)
-    touched = [r.month for r in stored.where(F.col("batch_id") == batch_id).select("month").distinct().collect()]
-    rows = stored.where(F.col("month").isin(touched))
+    written = changes.append(batch_id, rows)
+    touched = [r.month for r in written.select("month").distinct().collect()]
+    if not touched:
+        return
+    earlier = changes.before(batch_id, written.schema)
+    every = written if earlier is None else written.unionByName(earlier)
     (
-        aggregate(rows)
+        changes.merge(every.where(F.col("month").isin(touched)))
         .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -78,69 +74,58 @@ def refresh_booked_hours(
     update mode) holds the current version of every entry and emits, per
     batch, the current version of each entry the batch touched. Each batch:
 
-    1. writes those versions to ``versions/batch_id=<n>``, bucketed by entry;
-    2. finds each entry's previous current version in earlier batches'
-       folders (a semi-join on bucket and entry, so only touched buckets
-       are read);
-    3. writes signed deltas: the previous version's hours negated in its
-       month and the new version's hours in its own month, so a revision
-       moves hours between months and a late row updates an old month;
-    4. recomputes the totals of the touched months from all deltas.
+    1. appends those versions to a log, which keeps the newest per entry as it
+       merges its runs;
+    2. finds the version that each entry had before in the log, reading only
+       the range of entries that the batch touched;
+    3. sums signed changes per person and month: the previous version's hours
+       negated in its month and the new version's hours in its own, so a
+       revision moves hours between months and a late row updates an old month;
+    4. renews the totals of the touched months from all changes.
 
     NULL hours count as 0. Everything runs in the JVM.
     """
-    from staffwise.operators import latest_by
-
-    entries = _source(spark, source_dir, glob, max_files_per_trigger)
+    entries = source_stream(spark, source_dir, glob, max_files_per_trigger)
     current = (
         entries.groupBy("entry_id")
         .agg(F.max_by(F.struct(*ENTRY_COLUMNS), "updated_at").alias("v"))
         .select("entry_id", "v.*")
     )
-    versions_dir, deltas_dir, totals_dir = (f"{state_root}/{d}" for d in ("versions", "deltas", "totals"))
 
-    def aggregate(rows: DataFrame) -> DataFrame:
+    def newest(rows: DataFrame) -> DataFrame:
+        # In ranges of entries, so that a batch finds its entries in few places.
+        return latest_by(rows, ["entry_id"], ["updated_at"]).repartitionByRange("entry_id").sortWithinPartitions("entry_id")
+
+    def summed(rows: DataFrame) -> DataFrame:
         # Groups whose entries all moved away are kept with 0 entries, so their
         # month partition is rewritten; readers drop them.
         return rows.groupBy("user_id", "month").agg(
             *[F.sum(h).alias(h) for h in HOURS], F.sum("entries").alias("entries")
         )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch_versions = f"{versions_dir}/batch_id={batch_id}"
-        versions = batch.withColumn("month", month_start("entry_date")).withColumn(
-            "bucket", F.pmod(F.xxhash64("entry_id"), F.lit(LOG_BUCKETS)).cast("int")
-        )
-        (
-            versions.hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(batch_versions)
-        )
-        new = spark.read.schema(versions.schema).parquet(batch_versions)
-        stored = spark.read.schema(StructType([*versions.schema.fields, StructField("batch_id", LongType())]))
-        earlier = stored.parquet(versions_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
-        seen = earlier.join(new.select("bucket", "entry_id"), ["bucket", "entry_id"], "left_semi")
-        old = latest_by(seen, ["entry_id"], ["updated_at"])
-        n, o = new.alias("n"), old.alias("o")
-        pair = n.join(o, F.col("n.entry_id") == F.col("o.entry_id"), "left").where(
-            F.col("o.updated_at").isNull() | (F.col("o.updated_at") < F.col("n.updated_at"))
-        )
+    versions = BatchLog(spark, f"{state_root}/versions", newest)
+    changes = BatchLog(spark, f"{state_root}/changes", summed)
 
-        def side(rows: DataFrame, prefix: str, sign: int) -> DataFrame:
-            return rows.select(
-                F.col(f"{prefix}.user_id").alias("user_id"),
-                F.col(f"{prefix}.month").alias("month"),
-                *[(F.coalesce(F.col(f"{prefix}.{h}"), F.lit(0.0)) * sign).alias(h) for h in HOURS],
-                F.lit(sign).cast("bigint").alias("entries"),
-            )
+    def side(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(
+            "user_id", month_start("entry_date").alias("month"),
+            *[(F.coalesce(F.col(h), F.lit(0.0)) * sign).alias(h) for h in HOURS],
+            F.lit(sign).cast("bigint").alias("entries"),
+        )
 
-        replaced = pair.where(F.col("o.updated_at").isNotNull())
-        deltas = side(pair, "n", 1).unionByName(side(replaced, "o", -1))
-        _write_by_month(deltas, f"{deltas_dir}/batch_id={batch_id}")
-        _recompute_months(spark, deltas_dir, batch_id, deltas.schema, totals_dir, aggregate)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        new = versions.append(batch_id, batch)
+        earlier = versions.before(batch_id, new.schema)
+        changed = side(new, 1)
+        if earlier is not None:
+            low, high = new.agg(F.min("entry_id"), F.max("entry_id")).first()
+            earlier = earlier.where(F.col("entry_id").between(low, high))
+            old = latest_by(earlier.join(new.select("entry_id"), "entry_id", "left_semi"), ["entry_id"], ["updated_at"])
+            pair = new.select("entry_id", F.struct(*ENTRY_COLUMNS).alias("n")).join(
+                old.select("entry_id", F.struct(*ENTRY_COLUMNS).alias("o")), "entry_id", "left")
+            pair = pair.where(F.col("o").isNull() | (F.col("o.updated_at") < F.col("n.updated_at")))
+            changed = side(pair.select("n.*"), 1).unionByName(side(pair.where(F.col("o").isNotNull()).select("o.*"), -1))
+        _renew_months(changes, batch_id, summed(changed), f"{state_root}/totals")
 
     q = (
         current.writeStream.outputMode("update")
@@ -181,23 +166,21 @@ def refresh_leave_totals(
     under another sequence number is dropped by the stream's de-duplication
     state, which remembers every record seen.
     """
-    leave = _source(spark, source_dir, glob, max_files_per_trigger)
+    leave = source_stream(spark, source_dir, glob, max_files_per_trigger)
     records = leave.where(F.col("start_date").isNotNull()).select(*LEAVE_IDENTITY).dropDuplicates(LEAVE_IDENTITY)
-    rows_dir, totals_dir = f"{state_root}/records", f"{state_root}/totals"
 
-    def aggregate(rows: DataFrame) -> DataFrame:
+    def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month", "leave_category").agg(
-            F.sum("used").alias("used"), F.sum("scheduled").alias("scheduled"), F.count(F.lit(1)).alias("records")
+            F.sum("used").alias("used"), F.sum("scheduled").alias("scheduled"), F.sum("records").alias("records")
         )
 
+    changes = BatchLog(spark, f"{state_root}/changes", summed)
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.withColumn("month", month_start("start_date")).withColumn(
-            "leave_category", leave_category("leave_type")
-        )
-        _write_by_month(rows, f"{rows_dir}/batch_id={batch_id}")
-        _recompute_months(spark, rows_dir, batch_id, rows.schema, totals_dir, aggregate)
+        rows = batch.select(
+            month_start("start_date").alias("month"), leave_category("leave_type").alias("leave_category"),
+            "used", "scheduled", F.lit(1).cast("bigint").alias("records"))
+        _renew_months(changes, batch_id, summed(rows), f"{state_root}/totals")
 
     q = (
         records.writeStream.foreachBatch(apply_batch)
