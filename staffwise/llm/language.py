@@ -17,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm import blocks
 from staffwise.llm.frames import documents, id_remainder
 
-#: Symbols of labelled text behind each automaton, and documents they come from.
+#: Symbols of labelled text behind each automaton, documents they come from, and the
+#: passages that each document gives, spread over its whole length.
 SAMPLE_SYMBOLS = 16_000
 SAMPLE_DOCUMENTS = 200
+PASSAGES = 4
 #: A long text is parsed in lanes of this many symbols; a lane starts a new phrase.
 LANE = 1024
 SYMBOLS = 64
@@ -132,25 +134,34 @@ def phrase_counts(symbols: np.ndarray, offsets: np.ndarray, automata: list[np.nd
 def learn(labelled: DataFrame) -> dict[str, tuple[np.ndarray, int]]:
     """An automaton and its text's size for each language in ``labelled`` (text, lang, doc_id).
 
-    About ``SAMPLE_DOCUMENTS`` documents per language are picked by a hash of
-    their id and each gives an equal share, up to ``SAMPLE_SYMBOLS`` in all.
+    About ``SAMPLE_DOCUMENTS`` documents per language are picked by a hash of their id.
+    Each gives an equal share of up to ``SAMPLE_SYMBOLS`` in all: one passage from a place
+    chosen by hash in each of ``PASSAGES`` equal stretches of its text, so that no opening
+    or ending that texts have in common stands for the whole.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rows = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    share = 4 * SAMPLE_SYMBOLS // SAMPLE_DOCUMENTS
-    picked = (rows.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < SAMPLE_DOCUMENTS)
-              .select("lang", F.substring("text", 1, 8 * share).alias("text")).collect())
-    texts: dict[str, list[str]] = {}
-    for lang, text in sorted((r.lang, r.text) for r in picked):
-        texts.setdefault(lang, []).append(text)
+
+    def chance(*salt: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", *salt), F.lit(1_000_003)) / 1_000_003.0
+
+    picked = rows.join(F.broadcast(sizes), "lang").where(chance() * F.col("n") < SAMPLE_DOCUMENTS)
+    # Runs of non-letters count as one symbol, so twice the characters are enough.
+    width = 2 * F.ceil(SAMPLE_SYMBOLS / PASSAGES / F.least("n", F.lit(SAMPLE_DOCUMENTS)))
+    room = F.greatest(F.length("text") - width, F.lit(0))
+    places = [F.floor((i + chance(F.lit(i))) / PASSAGES * room) + 1 for i in range(PASSAGES)]
+    passages = F.when(F.length("text") <= PASSAGES * width, F.array("text")).otherwise(
+        F.array(*[F.substring("text", place, width) for place in places]))
+    texts: dict[str, list[list[str]]] = {}
+    for r in sorted(picked.select("lang", passages.alias("passages")).collect()):
+        texts.setdefault(r.lang, []).append(r.passages)
     out = {}
     for lang, some in sorted(texts.items()):
-        parts = []
-        share = max(20, -(-SAMPLE_SYMBOLS // len(some)))
-        for text in some:
-            data = np.frombuffer(text.encode(), np.uint8)
-            parts.append(text_symbols(data, np.array([0, len(data)]))[0][:share])
+        parts, share = [], max(20, -(-SAMPLE_SYMBOLS // len(some)))
+        for passages in some:
+            for text in passages:
+                data = np.frombuffer(text.encode(), np.uint8)
+                parts.append(text_symbols(data, np.array([0, len(data)]))[0][: -(-share // len(passages))])
         symbols = np.concatenate(parts)[:SAMPLE_SYMBOLS].tolist()
         if any(symbols):
             out[lang] = suffix_automaton(symbols), len(symbols)

@@ -7,8 +7,8 @@ smallest values. Work proceeds from cheap to exact:
 2. Inverted lists of retained values bring sketches together. A document enters
    the lists of its rarest values only, enough of them that no similar pair is
    missed, so a line found in a third of all documents opens no large list.
-3. Inside a list, the sketch of the union estimates the similarity. Documents
-   that may be similar end up in one family.
+3. Inside a list, sketches that share too few of their values rule a pair out.
+   Documents that may be similar end up in one family.
 4. Each family compares full shingle sets and keeps the links at or above the
    exact threshold. Documents linked directly or through others are one group.
 

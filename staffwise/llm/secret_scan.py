@@ -17,6 +17,8 @@ its own; repeated rows count as one document and get the same spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,31 @@ BASE = 3
 #: Owners from which on a value is an example; with fewer it looks live.
 EXAMPLE_OWNERS = 3
 SPAN = "struct<first:int,kind:int,last:int,value:bigint>"
+#: Matches are gone through in groups of this size, so that lists being built stay short.
+GROUP = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_groups(items: Column, empty: Column, go_through: Callable[[Column, Column, Column], Column]) -> Column:
+    """Lists built from ``items`` in order, with a position carried along.
+
+    ``go_through(at, group, start)`` aggregates one group from ``start``, a struct of the
+    position ``at`` and an ``empty`` list ``out``. Appending to a list copies it; with a
+    list per group and one of groups, the time grows with the number of items and not
+    with its square. Gives a struct of the last position and the lists of all groups.
+    """
+    groups = _once(items, lambda every: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(every) - 1, F.lit(0)), F.lit(GROUP)), lambda first: F.slice(every, first + 1, GROUP)))
+
+    def one_group(state: Column, group: Column) -> Column:
+        done = go_through(state["at"], group, F.struct(state["at"].alias("at"), empty.alias("out")))
+        return F.aggregate(F.array(done), state, lambda s, d: F.struct(d["at"].alias("at"), F.concat(s["out"], F.array(d["out"])).alias("out")))
+
+    return F.aggregate(groups, F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("out")), one_group)
 
 
 def _spans(text: Column, rank: int) -> Column:
@@ -55,7 +82,7 @@ def _spans(text: Column, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def step(state: Column, match: Column) -> Column:
         first = state["at"] + match["gap"]
@@ -64,10 +91,10 @@ def _spans(text: Column, rank: int) -> Column:
         if kind == "mixed":
             good = good & match["value"].rlike("[0-9]") & match["value"].rlike("[a-z]") & match["value"].rlike("[A-Z]")
         span = F.struct(first.alias("first"), F.lit(rank).alias("kind"), last.alias("last"), F.xxhash64(match["value"]).alias("value"))
-        return F.struct(last.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(last.alias("at"), F.when(good, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
 
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(HINTS[kind]), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    spans = F.flatten(_in_groups(found, none, lambda at, group, start: F.aggregate(group, start, step))["out"])
+    return F.when(text.rlike(HINTS[kind]), spans).otherwise(none)
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
@@ -129,13 +156,22 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("live").alias("_live")).distinct()
     same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash"))
     joined = docs.join(live, same, "left")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    text = docs["text"]
+
+    def go_through(at: Column, group: Column, start: Column) -> Column:
+        # Only the group's own part of the text is searched for its pieces.
+        end = F.array_max(F.transform(group, lambda span: span["last"]))
+        part = F.substring(text, at + 1, F.greatest(F.lit(0), end - at))
+
+        def step(part: Column, state: Column, span: Column) -> Column:
+            before = F.substring(part, state["at"] - at + 1, F.greatest(F.lit(0), span["first"] - state["at"]))
+            put = F.when(span["first"] >= state["at"], F.concat(state["out"], F.array(before, F.lit(mask)))).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], span["last"]).alias("at"), put.alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(docs["text"], state["at"] + 1, F.greatest(F.lit(0), span["first"] - state["at"]))
-        put = F.when(span["first"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["last"]).alias("at"), put.alias("out"))
+        return _once(part, lambda part: F.aggregate(group, start, lambda state, span: step(part, state, span)))
 
-    masked = F.aggregate(F.col("_live"), start, step, lambda s: F.concat(s["out"], F.substring(docs["text"], s["at"] + 1, F.length(docs["text"]))))
+    pieces = _in_groups(F.col("_live"), F.array().cast("array<string>"), go_through)
+    masked = _once(pieces, lambda done: F.concat(
+        F.array_join(F.flatten(done["out"]), ""), F.substring(text, done["at"] + 1, F.length(text))))
     text = F.when(F.col("_live").isNull(), docs["text"]).otherwise(masked)
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from staffwise.llm import language
 from tests.llm.texts import SCHEMA, SYLLABLES, documents, prose
 
@@ -17,6 +19,17 @@ def test_held_out_texts_get_their_language(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_shared_opening_does_not_hide_the_language(spark):
+    rng = random.Random(7)
+    opening = prose(rng, 200, "en")
+    langs = [rng.choice(list(SYLLABLES)) for _ in range(400)]
+    texts = [opening + " " + prose(rng, rng.randint(100, 200), lang) for lang in langs]
+    known = documents(spark, texts[:200], langs[:200]).withColumn("n", F.lit(1))
+    rest = documents(spark, texts[200:], first=200)
+    got = {r.doc_id: r.lang_pred for r in language.identify(rest, language.learn(known)).collect()}
+    assert sum(got[i] == langs[i] for i in range(200, 400)) >= 190
+
+
 def test_phrases_are_the_longest_that_the_text_holds():
     import numpy as np
 
