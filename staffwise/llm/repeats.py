@@ -1,11 +1,10 @@
 """Removal of long passages that an earlier document already holds.
 
-Ranks are doubled as in suffix sorting, but only where they can matter. Sorting
-every byte position again and again would shuffle many times the corpus, so
-positions are first thinned without losing a match: every 50-byte window belongs
-to its smallest 20-byte string, and neighbouring windows with the same smallest
-string form one stretch. Equal windows have equal smallest strings, wherever they
-stand. Then Spark compares ranks at growing lengths:
+Hashes of the text at places chosen by its content find the passages; suffixes are not
+sorted. Every 50-byte window belongs to its smallest 20-byte string, and neighbouring
+windows with the same smallest string form one stretch. Equal windows have equal
+smallest strings, wherever they stand, so no match is lost. Then Spark compares hashes,
+called ranks here, in two steps:
 
 1. Each stretch is ranked by the pair of its smallest string and its full text.
    Pairs that are unique drop out; pairs held by an earlier document are settled.
