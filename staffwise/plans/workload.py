@@ -95,7 +95,11 @@ def lasting_changes(entries: DataFrame, today: dt.date | str = EXTRACT_DATE) ->
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  names=["user_id", "first_month", "first", "months", "mean_hours", "change"])
 
-    found = monthly_series(entries, today).mapInArrow(periods, PERIOD)
+    series = monthly_series(entries, today)
+    # The rows are small but take time each, so they are dealt over a fixed number of tasks.
+    # Dealt by user_id itself they would stay in the few tasks that summed them.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = series.repartition(tasks, F.xxhash64("user_id")).mapInArrow(periods, PERIOD)
     start = F.add_months("first_month", F.col("first"))
     return found.select("user_id", start.alias("period_start"), F.add_months(start, F.col("months") - 1).alias("period_end"),
                         "months", "mean_hours", "change")
