@@ -7,14 +7,15 @@ smallest values. Work proceeds from cheap to exact:
 2. Inverted lists of retained values bring sketches together. A document enters
    the lists of its rarest values only, enough of them that no similar pair is
    missed, so a line found in a third of all documents opens no large list.
-3. Inside a list, sketches that share too few of their values rule a pair out.
-   Documents that may be similar end up in one family.
+3. Inside a list, the smallest values of the union of two sketches estimate the
+   similarity: the share of them that both sketches hold. Pairs that fall clearly
+   short of the threshold are ruled out; the others end up in one family.
 4. Each family compares full shingle sets and keeps the links at or above the
    exact threshold. Documents linked directly or through others are one group.
 
 Lists and families send on one link per document, never all pairs. Beyond
-``CROWD`` members they are cut into parts, and every two parts meet in a task of
-their own, so no task holds an unbounded group and no pair is skipped.
+``CROWD`` members they are cut into parts, so no task holds an unbounded group.
+What the parts leave open is compared with the whole group, so no link is lost.
 
 Defined results: a document without words has no shingles and is linked with
 nothing; one with fewer words than a shingle has its whole sequence as one; rows
@@ -24,11 +25,12 @@ when linking and stay in the result as their own group with a null id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm import blocks
@@ -37,11 +39,13 @@ from staffwise.llm.frames import documents, id_and_text, rows_without, written
 
 #: Values a sketch retains.
 SKETCH = 24
-#: Share of retained values that two similar documents have in common at the least.
-#: At a similarity of 0.8, 24 draws fall below it about once in 10^5.
-OVERLAP = 0.4
-#: Members that one task compares with each other.
+#: Chance that the estimate rules out a pair at the threshold.
+MISSED = 1e-5
+#: Fills up sketches of short texts; fingerprints are smaller.
+NOTHING = np.iinfo(np.int64).max
+#: Members that one task compares with each other; each ``LONG`` shingles count as one more.
 CROWD = 4096
+LONG = 1000
 #: Values counted as frequent: those in more than this share of all sketch entries.
 FREQUENT = 1e-5
 
@@ -78,68 +82,96 @@ def _sketch_batches(size: int) -> Callable:
     return sketches
 
 
-def stars(members: list[np.ndarray], ids: np.ndarray, enough: Callable) -> list[tuple[int, int]]:
-    """Link each member to the smallest id it reaches over pairs that pass ``enough``.
+def least_shared(percent: int) -> int:
+    """Values of a union sketch that two documents this similar share, but for a chance of ``MISSED``.
 
-    ``enough(shared, i)`` gets the number of values that members ``i`` share with
-    everyone and says which pairs are linked.
+    Each of the ``SKETCH`` smallest values of a union lies in both sets with a
+    probability equal to their similarity.
     """
-    m = len(members)
-    if m == 2:
-        shared = np.array([[0, len(np.intersect1d(members[0], members[1], assume_unique=True))]])
-        return [(int(ids.max()), int(ids.min()))] if enough(shared, slice(0, 1))[0, 1] else []
-    sizes = [len(x) for x in members]
-    values, place, count = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(m), sizes)
-    common = count[place] > 1
-    column = np.cumsum(count > 1)[place[common]] - 1
-    owner, width = owner[common], int((count > 1).sum())
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    shared = np.zeros((m, m), np.float32)
-    step = max(256, 16_000_000 // m)
-    for a in range(0, width, step):
-        lo, hi = np.searchsorted(column, [a, a + step])
-        part = np.zeros((m, min(step, width - a)), np.float32)
-        part[owner[lo:hi], column[lo:hi] - a] = 1
-        shared += part @ part.T
-    linked = np.zeros((m, m), bool)
-    for a in range(0, m, 512):
-        linked[a: a + 512] = enough(shared[a: a + 512], slice(a, a + 512))
-    np.fill_diagonal(linked, True)
-    label = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
-    by_rank = np.sort(ids)
-    while True:
-        new = np.array([label[row].min() for row in linked])
-        if (new == label).all():
-            break
-        label = new
-    return [(int(i), int(by_rank[r])) for i, r in zip(ids, label, strict=True) if i != by_rank[r]]
-
-
-def _crowds(rows: DataFrame, key: str) -> DataFrame:
-    """Give every row the ``meeting`` in which it is compared, several for large groups.
-
-    Groups of one row are left out. A group beyond ``CROWD`` rows is cut into
-    parts by a hash of the id, and each part meets each other part once.
-    """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    rows = rows.join(sizes, key).withColumn("parts", F.ceil(2 * F.col("size") / CROWD).cast("int"))
-    rows = rows.withColumn("parts", F.when(F.col("size") <= CROWD, 1).otherwise(F.col("parts") + 1))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part))
-    rows = rows.withColumn("part", part).withColumn("other", F.explode(others))
-    return rows.withColumn("meeting", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other"))).drop(
-        "size", "parts", "part", "other")
+    p, below = percent / 100, 0.0
+    for n in range(SKETCH + 1):
+        below += math.comb(SKETCH, n) * p**n * (1 - p) ** (SKETCH - n)
+        if below > MISSED:
+            return n
+    return SKETCH
+
 
+def groups_of(ids: np.ndarray, near: Callable) -> list[tuple[int, int]]:
+    """Link each member to the smallest id it reaches over similar pairs.
 
-def _meetings(batches: Iterator[pa.RecordBatch], enough_of: Callable) -> Iterator[pa.RecordBatch]:
+    ``near(v, others)`` tells which of ``others`` are similar to member ``v``. Members
+    that already belong to a group are not compared again, so a group of near
+    copies costs a few comparisons per member.
+    """
+    links, unseen = [], np.argsort(ids, kind="stable")
+    while len(unseen):
+        first, unseen = int(unseen[0]), unseen[1:]
+        waiting = [first]
+        while waiting and len(unseen):
+            found = near(waiting.pop(), unseen)
+            waiting += unseen[found].tolist()
+            links += [(int(i), int(ids[first])) for i in ids[unseen[found]]]
+            unseen = unseen[~found]
+    return links
+
+
+def _similar_sketches(percent: int) -> Callable:
+    """Compare by the estimate from the union of two sketches."""
+    least = least_shared(percent)
+
+    def links(members: list[np.ndarray], ids: np.ndarray) -> list[tuple[int, int]]:
+        sketches = np.full((len(members), SKETCH), NOTHING)
+        for row, values in zip(sketches, members, strict=True):
+            row[: len(values)] = values
+
+        def near(v: int, others: np.ndarray) -> np.ndarray:
+            both = np.concatenate([np.broadcast_to(sketches[v], (len(others), SKETCH)), sketches[others]], axis=1)
+            both.sort(axis=1)
+            again = np.zeros(both.shape, bool)
+            np.equal(both[:, 1:], both[:, :-1], out=again[:, 1:])
+            real = both != NOTHING
+            place = np.cumsum(real & ~again, axis=1)
+            shared = (real & again & (place <= SKETCH)).sum(axis=1)
+            return SKETCH * shared >= least * np.minimum(place[:, -1], SKETCH)
+        return groups_of(ids, near)
+    return links
+
+
+def _similar_sets(percent: int) -> Callable:
+    """Compare by the exact Jaccard similarity of full shingle sets."""
+    def links(members: list[np.ndarray], ids: np.ndarray) -> list[tuple[int, int]]:
+        sizes = np.array([len(x) for x in members])
+        if len(members) == 2:
+            shared = len(np.intersect1d(*members, assume_unique=True))
+            return [(int(ids.max()), int(ids.min()))] if 100 * shared >= percent * (sizes.sum() - shared) else []
+        values, place = np.unique(np.concatenate(members), return_inverse=True)
+        places = np.split(place, np.cumsum(sizes)[:-1])
+        marked = np.zeros(len(values), bool)
+        rows = np.zeros(0, np.int64)
+        at = np.zeros(len(members), np.int64)
+
+        def near(v: int, others: np.ndarray) -> np.ndarray:
+            nonlocal rows, place, offsets
+            if not len(rows) or 2 * len(others) <= len(rows):
+                # Half of the members have found their group: lay out the rest anew.
+                rows, place = others, np.concatenate([places[i] for i in others])
+                offsets = np.append(0, np.cumsum(sizes[others]))
+                at[others] = np.arange(len(others))
+            marked[places[v]] = True
+            shared = blocks.per_text(marked[place], offsets)[at[others]]
+            marked[places[v]] = False
+            return 100 * shared >= percent * (sizes[v] + sizes[others] - shared)
+        offsets = np.zeros(1, np.int64)
+        return groups_of(ids, near)
+    return links
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], compare: Callable) -> Iterator[pa.RecordBatch]:
     """Compare the members of every meeting; rows arrive sorted by meeting."""
     held: list[pa.Table] = []
 
     def links(table: pa.Table) -> pa.RecordBatch:
         keys, ids = table.column("meeting").to_numpy(), table.column("doc_id").to_numpy()
-        sizes = table.column("n_shingles").to_numpy()
         lists = table.column("members").combine_chunks()
         if isinstance(lists, pa.ChunkedArray):
             lists = lists.chunk(0)
@@ -150,7 +182,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], enough_of: Callable) -> Iterato
         out = []
         for a, z in zip(cuts[:-1], cuts[1:], strict=True):
             if z - a > 1:
-                out += stars([values[offsets[i]: offsets[i + 1]] for i in range(a, z)], ids[a:z], enough_of(sizes[a:z]))
+                out += compare([values[offsets[i]: offsets[i + 1]] for i in range(a, z)], ids[a:z])
         pairs = np.array(sorted(set(out)), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -169,21 +201,51 @@ def _meetings(batches: Iterator[pa.RecordBatch], enough_of: Callable) -> Iterato
         yield links(pa.concat_tables(held))
 
 
-def _compare(rows: DataFrame, enough_of: Callable) -> DataFrame:
-    """Links between rows (doc_id, n_shingles, members) that share a meeting."""
-    together = rows.select("meeting", "doc_id", "n_shingles", "members").repartition("meeting").sortWithinPartitions("meeting")
-    return together.mapInArrow(lambda batches: _meetings(batches, enough_of), "a long, b long")
+def _compare(met: DataFrame, sets: DataFrame, compare: Callable) -> DataFrame:
+    """Links between the documents that share a meeting."""
+    together = met.select("meeting", "doc_id").join(sets.select("doc_id", "members"), "doc_id")
+    together = together.repartition("meeting").sortWithinPartitions("meeting")
+    return together.mapInArrow(lambda batches: _meetings(batches, compare), "a long, b long")
+
 
+def _parts(load: str) -> Column:
+    """Parts of half a crowd that a group of this load is cut into."""
+    return F.when(F.col(load) <= CROWD, 1).otherwise(F.ceil(2 * F.col(load) / CROWD)).cast("int")
 
-def _may_be_similar(sizes: np.ndarray) -> Callable:
-    held = np.minimum(sizes, SKETCH)
-    return lambda shared, i: shared >= OVERLAP * np.maximum(held[i, None], held[None, :])
 
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
 
-def _similar(percent: int) -> Callable:
-    def enough_of(sizes: np.ndarray) -> Callable:
-        return lambda shared, i: 100.0 * shared >= percent * (sizes[i, None] + sizes[None, :] - shared.astype(np.float64))
-    return enough_of
+
+def _groups_within(rows: DataFrame, key: str, sets: DataFrame, compare: Callable) -> DataFrame:
+    """Label documents linked inside a group (``key``), directly or through others.
+
+    ``rows`` (key, doc_id, load) says who is in which group. Groups beyond
+    ``CROWD`` are cut into parts, and their first member visits every part. This
+    settles most of a large family at a cost in proportion to its size. Members
+    outside the largest set found so far then meet all members of their group.
+    """
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("group_load"), F.min("doc_id").alias("first"))
+    placed = rows.join(sizes.where("n > 1"), key).withColumn("parts", _parts("group_load")).withColumn("part", _part("parts"))
+    placed = written(placed.select(key, "doc_id", "load", "first", "parts", "part"), "near_duplicate_meetings")
+    visits = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    met = placed.select(key, "doc_id", F.explode(visits).alias("at")).withColumn("meeting", F.xxhash64(key, "at"))
+    groups = connected_components(_compare(met, sets, compare))
+    crowds = placed.where("parts > 1")
+    if crowds.isEmpty():
+        return groups
+    known = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    labelled = crowds.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labels = labelled.groupBy(key, "label").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("label_load"))
+    settled = labels.groupBy(key).agg(
+        F.max_by("label", F.struct("n", "label")).alias("settled"),
+        (F.sum("label_load") - F.max_by("label_load", F.struct("n", "label"))).alias("open_load")).where("open_load > 0")
+    unsettled = labelled.join(settled.withColumn("open_parts", _parts("open_load")), key)
+    hosts = unsettled.select(key, "doc_id", F.col("part").alias("at"), F.explode(F.sequence(F.lit(0), F.col("open_parts") - 1)).alias("guests"))
+    guests = unsettled.where("label <> settled").select(
+        key, "doc_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("at"), _part("open_parts").alias("guests"))
+    met = hosts.union(guests).distinct().withColumn("meeting", F.xxhash64(key, "at", "guests"))
+    return connected_components(groups.toDF("a", "b").union(_compare(met, sets, compare)))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -207,17 +269,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     chosen = ranked.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "value"))).alias("by_rarity"))
     size = F.size("by_rarity")
-    chosen = chosen.select("doc_id", F.explode(F.slice("by_rarity", F.lit(1), size - F.ceil(OVERLAP * size).cast("int") + 1)).alias("entry"))
-    met = _crowds(chosen.select("doc_id", F.col("entry.value").alias("value")), "value")
-    members = classes.select("doc_id", "n_shingles", "sketch").mapInArrow(_packed, "doc_id long, n_shingles long, members binary")
-    families = connected_components(_compare(met.join(members, "doc_id"), _may_be_similar))
+    needed = F.ceil(least_shared(percent) * size / SKETCH).cast("int")
+    chosen = chosen.select("doc_id", F.explode(F.slice("by_rarity", F.lit(1), size - needed + 1)).alias("entry"))
+    lists = chosen.select(F.col("entry.value").alias("value"), "doc_id", F.lit(1.0).alias("load"))
+    members = classes.select("doc_id", "sketch").mapInArrow(_packed, "doc_id long, members binary")
+    families = _groups_within(lists, "value", members, _similar_sketches(percent))
     # Full sets, for the documents in families only. Families grow with the corpus,
     # so texts meet them in a sort-merge join at every size.
     relatives = texts.join(families.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
     sets = relatives.mapInArrow(_full_sets(shingle), "doc_id long, component long, n_shingles long, members binary")
     sets = written(sets, "near_duplicate_sets")
-    meetings = _crowds(sets.select("doc_id", "component").distinct(), "component").join(sets.drop("component"), "doc_id")
-    groups = connected_components(_compare(meetings, _similar(percent)))
+    relatives = sets.select("component", "doc_id", (1 + F.col("n_shingles") / LONG).alias("load"))
+    groups = _groups_within(relatives, "component", sets, _similar_sets(percent))
     labelled = classes.select("set_key", F.col("n_shingles").alias("n"), F.col("doc_id").alias("node")).join(groups, "node", "left")
     labelled = labelled.select("set_key", "n", F.coalesce("component", "node").alias("component_id"))
     same = (sketches["set_key"] == labelled["set_key"]) & (sketches["n_shingles"] == labelled["n"])
@@ -231,8 +294,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = lists.offsets.to_numpy()
         raw = lists.values.to_numpy()
         rows = [raw[a:z].tobytes() for a, z in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_shingles"), pa.array(rows, pa.binary())],
-                                         names=["doc_id", "n_shingles", "members"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], names=["doc_id", "members"])
 
 
 def _full_sets(size: int) -> Callable:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from staffwise.llm import near_duplicates
@@ -57,3 +58,18 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(6, 30)] + [(3, 3), (50, 4), (4, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 4 for i in [4, 5, 50, *range(6, 30)]}}
+
+
+def test_union_estimate_keeps_similar_pairs():
+    rng = np.random.default_rng(4)
+    keep = near_duplicates._similar_sketches(80)
+    found = {0.85: 0, 0.2: 0}
+    for similarity in found:
+        for _ in range(300):
+            values = rng.choice(2**50, 1000, replace=False)
+            shared = int(1000 * similarity)
+            rest = (1000 - shared) // 2
+            sets = [values[: shared + rest], np.concatenate([values[:shared], values[shared + rest:]])]
+            found[similarity] += len(keep([np.sort(s)[: near_duplicates.SKETCH] for s in sets], np.array([7, 3])))
+    assert found[0.85] == 300
+    assert found[0.2] < 15
