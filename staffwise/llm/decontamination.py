@@ -7,8 +7,9 @@ search. The result holds the matched word positions, the items and the longest
 verbatim match. A suffix enters the array only if its first words open some test
 window; others cannot match, so nothing is lost.
 
-Test items come in blocks of bounded size, each searched in all shards; only one
-block at a time travels to the tasks.
+Test items come in blocks of about ``BLOCK_BYTES`` of text, each searched in all
+shards. With several blocks, the matches of one are written before the next is
+read, so neither the driver nor a task ever holds more than one block.
 
 Defined results: null texts have no words; an item without words matches nothing;
 an item with fewer words than a window counts as one window; rows that repeat a
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm import blocks
-from staffwise.llm.frames import documents, id_and_text, rows_without
+from staffwise.llm.frames import documents, id_and_text, rows_without, written
 from staffwise.llm.toxicity import NOT_ALPHANUMERIC
 
 WINDOW = 13
-#: Test items per block, about; a block holds the items of some hash values.
-BLOCK_ITEMS = 20_000
+#: Text of the test items in a block, about; a block holds the items of some hash values.
+BLOCK_BYTES = 16 << 20
 RESULT = "doc_id long, n_words long, hit_words array<int>, items array<string>, longest long"
 
 
@@ -144,11 +145,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """Per document: its words, hit words, matched items and longest verbatim match."""
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     tests = tests.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
-    n_blocks = max(1, -(-tests.count() // BLOCK_ITEMS))
+    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = size // BLOCK_BYTES + 1
     found = None
     for k in range(n_blocks):
-        items = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == k).collect()
+        items = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).distinct().collect()
         part = find_matches(docs, sorted((r.item_id, r.text) for r in items), window)
+        if n_blocks > 1:
+            part = written(part if k == 0 else part.where(F.size("items") > 0), "benchmark_matches")
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),

@@ -9,9 +9,9 @@ from tests.llm.texts import SCHEMA, documents, lower, odd_texts, prose
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-@pytest.mark.parametrize("block_items", [20_000, 3])
-def test_hits_equal_those_by_hand(spark, monkeypatch, block_items):
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
+@pytest.mark.parametrize("block_bytes", [1 << 24, 150])
+def test_hits_equal_those_by_hand(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(8)
     items = [prose(rng, 30), prose(rng, 13), "Only four words here", "zyx", "", None, "..."]
     items += [items[0]]
