@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from staffwise.functions import LEADERSHIP_ROLES, month_start, norm_email, week_start
 from staffwise.functions.text import strip_ws
-from staffwise.operators import small_side
+from staffwise.operators import check_domain, match_coverage, small_side, top_k
 from staffwise.plans.common import (
     EXTRACT_DATE,
     as_date,
@@ -127,10 +127,7 @@ def top_clients(entries: DataFrame, k: int = 10, internal: str = "Internal") ->
         .groupBy("client")
         .agg(hours_sum("incurred_hours"))
     )
-    # The limit is the report itself; Spark keeps only the top k per task.
-    top = totals.orderBy(F.col("incurred_hours").desc(), F.col("client").asc()).limit(k)
-    w = Window.orderBy(F.col("incurred_hours").desc(), F.col("client").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "client", "incurred_hours")
+    return top_k(totals, [F.col("incurred_hours").desc(), F.col("client").asc()], k)
 
 
 def top_clients_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +154,7 @@ def records_per_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roles_outside(staff: DataFrame, allowed=LEADERSHIP_ROLES) -> DataFrame:
     """Role values outside ``allowed`` (exact), NULL included, with user counts."""
-    bad = staff.where(F.col("role").isNull() | ~F.col("role").isin(*allowed))
-    return bad.groupBy("role").agg(F.count(F.lit(1)).alias("users"))
+    return check_domain(staff, "role", allowed).where(~F.col("allowed")).select("role", F.col("rows").alias("users"))
 
 
 def role_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +218,7 @@ def org_match(staff: DataFrame, roster: DataFrame) -> DataFrame:
         .withColumn("_hit", F.lit(True))
     )
     joined = users.join(emails, "_email", "left")
-    return joined.groupBy("role").agg(
-        F.count(F.lit(1)).alias("users"), F.count_if(F.col("_hit").isNull()).alias("unmatched")
-    )
+    return match_coverage(joined, "_hit", by=["role"]).withColumnRenamed("rows", "users")
 
 
 def org_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,11 +240,8 @@ def weekly_hours_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_preview(entries: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most recently dated entries, ties by entry id."""
-    top = entries.orderBy(F.col("entry_date").desc(), F.col("entry_id").asc()).limit(n)
-    w = Window.orderBy(F.col("entry_date").desc(), F.col("entry_id").asc())
-    return top.select(
-        F.row_number().over(w).alias("position"), "entry_id", "user_id", "entry_date", "client", "total_hours"
-    )
+    shown = entries.select("entry_id", "user_id", "entry_date", "client", "total_hours")
+    return top_k(shown, [F.col("entry_date").desc(), F.col("entry_id").asc()], n, rank_col="position")
 
 
 def latest_entries_preview(spark: SparkSession, data_dir: str) -> DataFrame:
