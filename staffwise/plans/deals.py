@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,10 +154,9 @@ def fit_win_model(deals: DataFrame, seed: int = 42, save_to: str | None = None)
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    # Training, evaluation and scoring each read the features; keep them
-    # (memory, spilling to disk) instead of re-aggregating the deals each time.
-    # A lost copy is rebuilt from its lineage.
-    feats = opportunity_features(deals).persist(StorageLevel.MEMORY_AND_DISK)
+    # Training, evaluation and scoring each read the features: write them once
+    # to the shared folder instead of holding them in executor memory.
+    feats = stored(opportunity_features(deals), "win_features")
     closed = feats.where("closed")
     train, test = closed.randomSplit([0.8, 0.2], seed=seed)
     stages = [
