@@ -23,6 +23,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
@@ -80,7 +81,7 @@ def _member(name: str) -> zipfile.ZipInfo:
     return zipfile.ZipInfo(name, (1980, 1, 1, 0, 0, 0))
 
 
-def write_package(path: str, records: Iterator[bytes]) -> int:
+def write_package(path: str, records: Iterator[bytes], package_bytes: int = PACKAGE_BYTES) -> int:
     """Write records into one package until they end or it is large enough; returns their number."""
     store, inner = fs.FileSystem.from_uri(path)
     index, offset = [], 0
@@ -90,16 +91,18 @@ def write_package(path: str, records: Iterator[bytes]) -> int:
                 member.write(record)
                 index.append(json.dumps({"offset": offset, "length": len(record)}))
                 offset += len(record)
-                if offset >= PACKAGE_BYTES:
+                if offset >= package_bytes:
                     break
         with package.open(_member(INDEX_MEMBER), "w", force_zip64=True) as member:
             member.write("\n".join(index).encode())
     return len(index)
 
 
-def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
+def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write every page as a WARC record; returns a table of the packages: path and records.
 
+    A task whose records exceed ``package_bytes`` goes on in another package.
+
     Each task attempt writes under names of its own, and only finished tasks
     report theirs, so a task that is lost and repeated leaves no double records.
     """
@@ -114,7 +117,8 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         records = (warc_record(*row) for row in rows)
         for first in records:
             path = f"{folder}/{uuid4().hex}.wacz"
-            n = write_package(path, _chain(first, records))
+            # Unlike a generator around them, a chain leaves the remaining records open when a package is full.
+            n = write_package(path, chain([first], records), package_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([n], pa.int64())], names=["path", "records"])
 
     repeats = revisits(pages, least_bytes)
@@ -122,11 +126,6 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     return written(joined.mapInArrow(write, "path string, records long"), "archive_packages")
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def stored_members(file: pa.NativeFile, size: int) -> dict[str, tuple[int, int]]:
     """Where each stored member's bytes begin, and how many there are.
 

@@ -37,6 +37,13 @@ def test_several_packages_are_read_by_several_tasks(spark, scratch):
     assert read.select("page_id", F.spark_partition_id().alias("task")).select("task").distinct().count() > min(2, packages.count() - 1)
 
 
+def test_a_full_package_is_followed_by_another(spark, scratch):
+    rows = [(i, "u", f"<p>{i}</p>", "x") for i in range(50)]
+    packages = archives.write_packages(spark.createDataFrame(rows, PAGES).coalesce(1), scratch + "/full", package_bytes=1000)
+    assert packages.count() > 1
+    assert sorted(r.page_id for r in archives.read_packages(packages).collect()) == list(range(50))
+
+
 def test_members_are_found_where_zipfile_puts_them():
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_STORED) as package:
