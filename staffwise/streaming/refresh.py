@@ -28,6 +28,14 @@ HOURS = ("incurred_hours", "scheduled_hours", "total_hours")
 ENTRY_COLUMNS = ("user_id", "entry_date", *HOURS, "updated_at")
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a stream finds a table, be it one Parquet file or a folder of them.
+
+    File streams take a single file only through a pattern; this one matches nothing else.
+    """
+    return f"{data_dir}/{table}[.]parquet"
+
+
 def source_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files: int | None):
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema if glob else spark.read.parquet(
         source_dir
@@ -146,7 +154,7 @@ def booked_totals(spark: SparkSession, state_root: str) -> DataFrame:
 def bookings_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: stream the time entries into fresh state and return the totals."""
     root = new_state_dir(spark, "booked_hours")
-    refresh_booked_hours(spark, data_dir, root, glob="time_entries.parquet")
+    refresh_booked_hours(spark, table_path(data_dir, "time_entries"), root)
     return booked_totals(spark, root)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from staffwise.plans.bookings import booked_by_person_month
 from staffwise.plans.common import current_entries
 from staffwise.streaming import (
-    arrival_profile, booked_totals, leave_totals, refresh_arrival_profile, refresh_booked_hours, refresh_leave_totals,
+    arrival_profile, booked_totals, bookings_incremental_refresh, leave_batches_stream, leave_totals, refresh_arrival_profile,
+    refresh_booked_hours, refresh_leave_totals, time_entries_arrival_profile,
 )
 from staffwise.streaming.log import FAN, BatchLog
 from tests.oracle import _key, _norm, assert_same, duck
@@ -83,6 +84,19 @@ def test_an_empty_file_between_two_good_ones_changes_nothing(spark, sf_tiny):
     assert rows(booked_totals(spark, state)) == rows(booked_by_person_month(current_entries(spark.read.parquet(src))))
 
 
+@pytest.mark.parametrize("job, table", [
+    (bookings_incremental_refresh, "time_entries"),
+])
+def test_jobs_stream_a_table_that_is_a_folder_of_files(spark, sf_tiny, scratch, job, table):
+    whole = pq.read_table(os.path.join(sf_tiny, f"{table}.parquet"))
+    os.makedirs(os.path.join(scratch, f"{table}.parquet"))
+    for i, piece in enumerate(split_by(whole, whole.column_names[0], 3)):
+        pq.write_table(piece, os.path.join(scratch, f"{table}.parquet", f"part-{i}.parquet"))
+    # Merged sketches may estimate a little differently, depending on how rows are dealt.
+    exact = F.expr("* EXCEPT (approx_distinct, approx_distinct_so_far)") if job is time_entries_arrival_profile else "*"
+    assert rows(job(spark, scratch).select(exact)) == rows(job(spark, sf_tiny).select(exact))
+
+
 def test_log_reads_every_batch_once_in_few_runs(spark, scratch):
     log = BatchLog(spark, scratch, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
     for batch in range(1000):
