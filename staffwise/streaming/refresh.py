@@ -207,7 +207,7 @@ def leave_totals(spark: SparkSession, state_root: str) -> DataFrame:
 def leave_batches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: stream the leave export into fresh state and return the totals."""
     root = new_state_dir(spark, "leave_totals")
-    refresh_leave_totals(spark, data_dir, root, glob="leave_records.parquet")
+    refresh_leave_totals(spark, table_path(data_dir, "leave_records"), root)
     return leave_totals(spark, root)
 
 
