@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffwise.functions import month_start
 from staffwise.session import new_state_dir
 from staffwise.streaming.log import BatchLog
-from staffwise.streaming.refresh import source_stream
+from staffwise.streaming.refresh import source_stream, table_path
 
 #: Log2 of the registers of a sketch; the error of a distinct count is about 0.8 %.
 SKETCH_SIZE = 14
@@ -71,5 +71,5 @@ def arrival_profile(spark: SparkSession, state_root: str) -> DataFrame:
 def time_entries_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: stream the time entries into a fresh profile, so that months with odd deliveries stand out."""
     root = new_state_dir(spark, "arrival_profile")
-    refresh_arrival_profile(spark, data_dir, root, glob="time_entries.parquet")
+    refresh_arrival_profile(spark, table_path(data_dir, "time_entries"), root)
     return arrival_profile(spark, root)

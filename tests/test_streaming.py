@@ -87,6 +87,7 @@ def test_an_empty_file_between_two_good_ones_changes_nothing(spark, sf_tiny):
 @pytest.mark.parametrize("job, table", [
     (bookings_incremental_refresh, "time_entries"),
     (leave_batches_stream, "leave_records"),
+    (time_entries_arrival_profile, "time_entries"),
 ])
 def test_jobs_stream_a_table_that_is_a_folder_of_files(spark, sf_tiny, scratch, job, table):
     whole = pq.read_table(os.path.join(sf_tiny, f"{table}.parquet"))
