@@ -22,14 +22,21 @@ def id_remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
     """``df`` as a table in the shared folder, read back.
 
     This cuts the lineage: a lost executor later costs a re-read, not a new
     computation, and a job that needs a result twice does its work once.
+
+    Parquet holds a group of rows in memory, both to write and to read it, and looks at
+    its size only after a hundred rows. With ``large_rows``, for rows of many megabytes,
+    each row is a group of its own.
     """
     path = new_state_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if large_rows:
+        writer = writer.option("parquet.block.row.count.limit", 1)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -243,5 +243,5 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents closest to each benchmark item, to see where its passages may come from."""
-    index = written(impact_index(documents(spark, data_dir)), "impact_index")
+    index = written(impact_index(documents(spark, data_dir)), "impact_index", large_rows=True)
     return search(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from staffwise.llm import impact_search
+from staffwise.llm.frames import written
 from tests.llm.texts import SCHEMA, documents, lower, odd_texts, prose
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -74,3 +76,13 @@ def test_repeated_query_ids_and_empty_tables(spark):
     nothing = impact_search.impact_index(spark.createDataFrame([], SCHEMA))
     assert impact_search.search(nothing, queries).collect() == []
     assert impact_search.search(index, queries.limit(0)).collect() == []
+
+
+def test_each_shard_is_read_alone(spark):
+    """A group of several shards would have to fit in memory at once, however many documents a task has."""
+    texts = [(i, f"word{i} common") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).sortWithinPartitions("doc_id")
+    shards = written(impact_search.impact_index(docs).coalesce(1), "impact_index", large_rows=True)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in shards.inputFiles()]
+    assert sum(g.num_rows for g in groups) == 4
+    assert all(g.num_row_groups == g.num_rows for g in groups)
